@@ -5,6 +5,11 @@ partitioner samples the data, so a key holding a third of all rows is cut
 into many blocks of ordinary size instead of landing in one task. Each block
 is scanned locally, and a summary with one row per block carries the
 effect of the other blocks back.
+
+The rows tagged with their block are checkpointed to the shared folder
+before use: the scan and the summary both read them, and two separate range
+exchanges would sample different boundaries. The checkpoint also cuts the
+lineage, so a lost executor does not rerun the upstream work.
 """
 
 from __future__ import annotations
@@ -19,6 +24,13 @@ from scenetrack.session import shuffle_partitions
 _BLOCK = "_block"
 
 
+def _blocks(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """Rows range-partitioned on ``order`` and tagged with their block, written
+    once so that every consumer sees the same block of each row."""
+    ranged = df.repartitionByRange(n, *order).withColumn(_BLOCK, F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
     return left.join(right, cond, "inner").drop(*[right[c] for c in cols])
@@ -37,8 +49,7 @@ def later_minimums(df: DataFrame, keys: list[str], order: str,
     names = list(flags)
     flagged = df.select("*", *[F.when(cond, F.col(order)).alias(f"_f_{name}")
                                for name, cond in flags.items()])
-    ranged = (flagged.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order))
-              .withColumn(_BLOCK, F.spark_partition_id()))
+    ranged = _blocks(flagged, [*[F.col(k) for k in keys], F.col(order)], n)
 
     # Minimum over later rows inside the block: descending order with a frame
     # that ends just before the current row.
@@ -69,7 +80,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     at most ``blocks`` rows, so broadcasting it is bounded).
     """
     n = blocks or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n, *order).withColumn(_BLOCK, F.spark_partition_id())
+    ranged = _blocks(df, order, n)
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy(_BLOCK).orderBy(*order)))
     counts = ranged.groupBy(_BLOCK).agg(F.count(F.lit(1)).alias("_n"))

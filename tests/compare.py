@@ -37,11 +37,11 @@ def _norm(value, json_text: bool = False):
         return round(float(value), 6)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v, json_text) for v in value)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, json_text)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v, json_text) for v in value)
     return value
 

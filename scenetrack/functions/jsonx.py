@@ -20,8 +20,11 @@ def parse(text: Column) -> Column:
 
 
 def is_object(variant: Column) -> Column:
-    """True when the variant is a JSON object (false for NULL)."""
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+    """True when the variant is a JSON object (false for NULL).
+
+    Casting to a map of variants only looks at the top level, unlike
+    computing the schema of the whole document."""
+    return F.try_variant_get(variant, "$", "map<string,variant>").isNotNull()
 
 
 def is_object_text(text: Column) -> Column:
@@ -36,13 +39,13 @@ def is_object_text(text: Column) -> Column:
 
 def field(variant: Column, path: str) -> Column:
     """Sub-variant at ``path``; SQL NULL when absent, a variant null when JSON null."""
-    return F.variant_get(variant, path)
+    return F.try_variant_get(variant, path, "variant")
 
 
 def kind(variant: Column, path: str) -> Column:
     """Type name of the value at ``path``: STRING, BIGINT, OBJECT<...>, VOID for
     JSON null, NULL when absent."""
-    return F.schema_of_variant(F.variant_get(variant, path))
+    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
 
 
 def string_field(variant: Column, path: str) -> Column:

@@ -81,6 +81,14 @@ def plan_ingest(messages: DataFrame, aux: DataFrame, queues: DataFrame, jobs: Da
         scenes = scenes.join(failed.select("batch_id"), "batch_id", "left_anti")
     free = readiness.free_slots(queues, jobs, queue, threshold)
     decided = decide(scenes, aux, free)
+    plan = plan_from_decisions(decided, rejects, queue, definition, output_bucket, seq_base)
+    plan.failed_batches = failed
+    return plan
+
+
+def plan_from_decisions(decided: DataFrame, rejects: DataFrame, queue: str, definition: str,
+                        output_bucket: str, seq_base: int) -> IngestPlan:
+    """Job requests, ledger writes and deferred rows of decided scenes."""
     decisions = decided.select(*DECISION_COLUMNS)
     submitted = decided.filter(F.col("decision") == "submitted")
     submissions = admission.submission_manifest(
@@ -100,7 +108,7 @@ def plan_ingest(messages: DataFrame, aux: DataFrame, queues: DataFrame, jobs: Da
         F.col("received_at").alias("written_at"), F.lit("ingest").alias("writer"))
     deferred = decided.filter(F.col("decision") == "deferred").select(
         "batch_id", "position", "record_index", "granule_id", "source_granule_id", "received_at")
-    return IngestPlan(decisions, submissions, writes, deferred, rejects, failed)
+    return IngestPlan(decisions, submissions, writes, deferred, rejects)
 
 
 def write_plan(plan: IngestPlan, path: str) -> None:

@@ -8,7 +8,7 @@ built-in Spark expressions, evaluated inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -94,27 +94,34 @@ def strip_extension(name: Column | str) -> Column:
     return F.regexp_replace(_col(name), r"(?s)^(\.*[^.].*)\.[^.]*$", "$1")
 
 
-def scene_parts(source_granule_id: Column | str) -> dict[str, Column]:
-    """Granule ID and its pieces derived from a source scene ID.
+def scene_columns(df: DataFrame, source: str = "source_granule_id") -> DataFrame:
+    """Add granule_id, tile, acquisition_date, attempt and a reject ``_reason``
+    derived from the source scene ID column.
 
     Token 2 must start with a real ``yyyyMMdd`` date, then ``T`` and a valid
     ``HHmmss`` time; token 5 is the tile. Platform is S30 and version v2.0.
+    Each step is its own projection so no value is computed twice.
     """
-    sid = _col(source_granule_id)
-    tokens = F.split(sid, "_", -1)
-    enough = F.coalesce(F.size(tokens) >= 6, F.lit(False))
-    t2 = F.when(enough, F.get(tokens, 2))
-    shaped = F.coalesce(t2.rlike(r"^[0-9]{8}T[0-9]{6}"), F.lit(False))
-    day = F.when(shaped, F.try_to_date(F.substring(t2, 1, 8), "yyyyMMdd"))
-    hms = F.substring(t2, 10, 6)
+    tokens = df.withColumn("_tok", F.split(F.col(source), "_", -1))
+    t = tokens.withColumn("_enough", F.coalesce(F.size("_tok") >= 6, F.lit(False))).withColumn(
+        "_t2", F.when(F.col("_enough"), F.get(F.col("_tok"), 2))).withColumn(
+        "tile", F.when(F.col("_enough"), F.get(F.col("_tok"), 5)))
+    t = t.withColumn("_shaped", F.coalesce(F.col("_t2").rlike(r"^[0-9]{8}T[0-9]{6}"), F.lit(False)))
+    t = t.withColumn("acquisition_date", F.when(
+        F.col("_shaped"), F.try_to_date(F.substring("_t2", 1, 8), "yyyyMMdd"))).withColumn(
+        "_hms", F.substring("_t2", 10, 6))
+    hms = F.col("_hms")
     time_ok = (_digits(hms, 1, 2) < 24) & (_digits(hms, 3, 2) < 60) & (_digits(hms, 5, 2) < 60)
-    date_ok = shaped & day.isNotNull() & F.coalesce(time_ok, F.lit(False))
-    tile = F.when(enough, F.get(tokens, 5))
-    gid = F.when(date_ok, F.concat(F.lit("HLS.S30."), tile, F.lit("."),
-                                   F.date_format(day, "yyyyDDD"), F.lit("T"), hms,
-                                   F.lit(".v2.0")))
-    six = F.coalesce(F.size(F.split(gid, r"\.", -1)) == 6, F.lit(False))
-    reason = (F.when(~enough, F.lit("fewer than six name tokens"))
-              .when(~date_ok, F.lit("bad sensing date or time"))
-              .when(~six, F.lit("granule id does not have six parts")))
-    return {"granule_id": gid, "tile": tile, "acquisition_date": day, "reason": reason}
+    t = t.withColumn("_date_ok", F.col("_shaped") & F.col("acquisition_date").isNotNull()
+                     & F.coalesce(time_ok, F.lit(False)))
+    t = t.withColumn("granule_id", F.when(F.col("_date_ok"), F.concat(
+        F.lit("HLS.S30."), F.col("tile"), F.lit("."), F.date_format("acquisition_date", "yyyyDDD"),
+        F.lit("T"), hms, F.lit(".v2.0"))))
+    t = t.withColumn("_six", F.coalesce(F.size(F.split("granule_id", r"\.", -1)) == 6, F.lit(False)))
+    reason = (F.when(~F.col("_enough"), F.lit("fewer than six name tokens"))
+              .when(~F.col("_date_ok"), F.lit("bad sensing date or time"))
+              .when(~F.col("_six"), F.lit("granule id does not have six parts")))
+    return (t.withColumn("_reason", reason)
+            .withColumn("acquisition_date", F.when(F.col("_date_ok"), F.col("acquisition_date")))
+            .withColumn("attempt", F.lit(0))
+            .drop("_tok", "_enough", "_t2", "_shaped", "_hms", "_date_ok", "_six"))

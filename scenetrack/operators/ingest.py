@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scenetrack.constants import CREATED_EVENT_PREFIX
 from scenetrack.functions import jsonx
-from scenetrack.functions.ids import base_name, scene_parts, strip_extension, granule_parts
+from scenetrack.functions.ids import base_name, granule_parts, scene_columns, strip_extension
 
 ARRIVAL_ORDER = ["received_at", "batch_id", "position", "record_index"]
 
@@ -60,18 +60,21 @@ def object_arrivals(messages: DataFrame) -> Split:
     ``ObjectCreated:`` are kept; ``record_index`` is the position in the
     storage event before that filter. Keys are kept verbatim.
     """
-    body = jsonx.parse(F.col("body"))
-    inner = jsonx.parse(jsonx.string_field(body, "$.Message"))
-    records_kind = jsonx.kind(inner, "$.Records")
-    decoded = messages.select(
-        "*", body.alias("_b"), inner.alias("_m"), records_kind.alias("_rk"))
+    # Each stage is its own projection so that every document is parsed once.
+    b = messages.withColumn("_b", jsonx.parse(F.col("body")))
+    b = b.withColumn("_mk", jsonx.kind(F.col("_b"), "$.Message")).withColumn(
+        "_bobj", jsonx.is_object(F.col("_b")))
+    m = b.withColumn("_m", jsonx.parse(F.when(F.col("_mk") == "STRING",
+                                               F.try_variant_get(F.col("_b"), "$.Message", "string"))))
+    decoded = m.withColumn("_mobj", jsonx.is_object(F.col("_m"))).withColumn(
+        "_rk", jsonx.kind(F.col("_m"), "$.Records"))
     message_reason = _reason(
         (F.col("_b").isNull(), "body is not JSON"),
-        (~jsonx.is_object(F.col("_b")), "body is not a JSON object"),
-        (jsonx.kind(F.col("_b"), "$.Message").isNull(), "Message is missing"),
-        (jsonx.kind(F.col("_b"), "$.Message") != "STRING", "Message is not a string"),
+        (~F.col("_bobj"), "body is not a JSON object"),
+        (F.col("_mk").isNull(), "Message is missing"),
+        (F.col("_mk") != "STRING", "Message is not a string"),
         (F.col("_m").isNull(), "Message is not JSON"),
-        (~jsonx.is_object(F.col("_m")), "Message is not a JSON object"),
+        (~F.col("_mobj"), "Message is not a JSON object"),
         (F.col("_rk").isNotNull() & (F.col("_rk") != "VOID") & ~F.col("_rk").startswith("ARRAY"),
          "Records is not an array"),
     )
@@ -84,17 +87,17 @@ def object_arrivals(messages: DataFrame) -> Split:
     exploded = checked.filter(F.col("_reason").isNull()).select(
         "batch_id", "position", "message_id", "body", "received_at",
         F.posexplode(records).alias("record_index", "_r"))
-    event = F.try_variant_get(F.col("_r"), "$.eventName", "string")
-    kept = exploded.filter(event.isNull() | event.startswith(CREATED_EVENT_PREFIX))
-    bucket = F.try_variant_get(F.col("_r"), "$.s3.bucket.name", "string")
-    key = F.try_variant_get(F.col("_r"), "$.s3.object.key", "string")
+    event = F.col("event_name")
+    kept = (exploded.withColumn("event_name", F.try_variant_get(F.col("_r"), "$.eventName", "string"))
+            .filter(event.isNull() | event.startswith(CREATED_EVENT_PREFIX)))
+    fields = (kept.withColumn("bucket", F.try_variant_get(F.col("_r"), "$.s3.bucket.name", "string"))
+              .withColumn("object_key", F.try_variant_get(F.col("_r"), "$.s3.object.key", "string")))
     record_reason = _reason(
         (~jsonx.is_object(F.col("_r")), "record is not a JSON object"),
-        (bucket.isNull(), "record has no bucket name"),
-        (key.isNull(), "record has no object key"),
+        (F.col("bucket").isNull(), "record has no bucket name"),
+        (F.col("object_key").isNull(), "record has no object key"),
     )
-    rec = kept.select("*", event.alias("event_name"), bucket.alias("bucket"),
-                      key.alias("object_key"), record_reason.alias("_reason"))
+    rec = fields.withColumn("_reason", record_reason)
     rows = rec.filter(F.col("_reason").isNull()).select(
         "batch_id", "position", F.col("record_index").cast("int").alias("record_index"),
         "message_id", "event_name", "bucket", "object_key", "received_at")
@@ -114,13 +117,10 @@ def catalog_scenes(arrivals: DataFrame) -> Split:
     Keeps the arrival's ``message_id`` and ``received_at`` next to the
     catalog columns for the jobs downstream.
     """
-    sid = strip_extension(base_name("object_key"))
-    parts = scene_parts(sid)
-    scenes = arrivals.select(
+    named = arrivals.select(
         "batch_id", "position", "record_index", "message_id", "received_at", "object_key",
-        sid.alias("source_granule_id"), parts["granule_id"].alias("granule_id"),
-        parts["tile"].alias("tile"), parts["acquisition_date"].alias("acquisition_date"),
-        F.lit(0).alias("attempt"), parts["reason"].alias("_reason"))
+        strip_extension(base_name("object_key")).alias("source_granule_id"))
+    scenes = scene_columns(named)
     rows = scenes.filter(F.col("_reason").isNull()).drop("_reason", "object_key")
     rejects = scenes.filter(F.col("_reason").isNotNull()).select(
         "batch_id", "position", "record_index", F.col("_reason").alias("reason"),

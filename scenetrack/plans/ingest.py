@@ -74,13 +74,15 @@ def plan_ingest(messages: DataFrame, aux: DataFrame, queues: DataFrame, jobs: Da
     its arrivals are decided and it is listed in ``failed_batches``.
     """
     scenes, rejects = scenes_of(messages)
+    # Every output derives from the decoded scenes: decode them once.
+    scenes = scenes.checkpoint(eager=True)
     failed = None
     if strict:
         failed = rejects.groupBy("batch_id").agg(
             F.min_by("reason", F.struct("position", "record_index")).alias("reason"))
         scenes = scenes.join(failed.select("batch_id"), "batch_id", "left_anti")
     free = readiness.free_slots(queues, jobs, queue, threshold)
-    decided = decide(scenes, aux, free)
+    decided = decide(scenes, aux, free).checkpoint(eager=True)
     plan = plan_from_decisions(decided, rejects, queue, definition, output_bucket, seq_base)
     plan.failed_batches = failed
     return plan

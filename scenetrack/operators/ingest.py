@@ -83,8 +83,12 @@ def object_arrivals(messages: DataFrame) -> Split:
         "batch_id", "position", F.lit(None).cast("int").alias("record_index"),
         F.col("_reason").alias("reason"), F.col("body").alias("raw"))
 
-    records = F.try_variant_get(F.col("_m"), "$.Records", "array<variant>")
-    exploded = checked.filter(F.col("_reason").isNull()).select(
+    # Records of valid messages only. Exploding a NULL array drops the row, so no
+    # filter on the reason is needed: a filter would be pushed below the parse
+    # and evaluate it once per reference.
+    records = F.when(F.col("_reason").isNull(),
+                     F.try_variant_get(F.col("_m"), "$.Records", "array<variant>"))
+    exploded = checked.select(
         "batch_id", "position", "message_id", "body", "received_at",
         F.posexplode(records).alias("record_index", "_r"))
     event = F.col("event_name")

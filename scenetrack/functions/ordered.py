@@ -14,8 +14,6 @@ lineage, so a lost executor does not rerun the upstream work.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,19 +29,15 @@ def _blocks(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return ranged.checkpoint(eager=True)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-    return left.join(right, cond, "inner").drop(*[right[c] for c in cols])
-
-
 def later_minimums(df: DataFrame, keys: list[str], order: str,
                    flags: dict[str, Column], blocks: int | None = None) -> DataFrame:
     """Add, per flag, the smallest ``order`` value of a later row of the same key.
 
     For each row and each ``name -> condition`` in ``flags``, column ``name``
     holds min(order) over rows of the same ``keys`` with a larger ``order``
-    for which the condition is true, or NULL when there is none. ``order``
-    must be unique within a key.
+    for which the condition is true, or NULL when there is none. Keys must
+    not be NULL. Rows that tie on ``order`` within a key may see each other
+    as later.
     """
     n = blocks or shuffle_partitions(df.sparkSession)
     names = list(flags)
@@ -66,7 +60,8 @@ def later_minimums(df: DataFrame, keys: list[str], order: str,
     carry = summary.select(*keys, _BLOCK, *[F.min(f"_b_{name}").over(after).alias(f"_c_{name}")
                                             for name in names])
 
-    joined = _null_safe_join(local, carry, [*keys, _BLOCK])
+    # Equi-join on the window's own partitioning: only the small carry side moves.
+    joined = local.join(carry, [*keys, _BLOCK], "inner")
     return joined.select(*[joined[c] for c in df.columns],
                          *[F.least(f"_l_{name}", f"_c_{name}").alias(name) for name in names])
 

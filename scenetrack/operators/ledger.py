@@ -85,16 +85,27 @@ def fold(writes: DataFrame, carry: list[str] | None = None) -> DataFrame:
     ``writes`` has seq, the key, attempt, state and job_info, and may carry
     ``logged_state`` (ledger rows fed back in as writes). Columns named in
     ``carry`` ride along with the winning record, as does ``_orig_seq``.
+
+    The ordering work runs on narrow rows; ``job_info``, the wide column, is
+    joined back once for the winning records only, on their identity
+    (key, attempt, original seq and state).
     """
     carry = carry or []
-    p = _promoted(writes)
+    w = _with_logged_state(writes)
+    narrow = w.select("seq", *KEY, "attempt", "state", "logged_state", *carry)
+    p = _promoted(narrow.withColumn("_orig_state", F.col("state")))
     record = F.struct(F.col("effective_seq").alias("seq"), F.col("logged_state"),
-                      F.col("job_info"), F.col("seq").alias("_orig_seq"),
+                      F.col("seq").alias("_orig_seq"), F.col("_orig_state"),
                       *[F.col(c) for c in carry])
     order = F.struct(F.col("effective_seq"), _priority(F.col("logged_state")), F.col("seq"))
     won = p.groupBy(*KEY, "state", "attempt").agg(F.max_by(record, order).alias("_w"))
-    return won.select(*KEY, "state", "attempt", "_w.seq", "_w.logged_state", "_w.job_info",
-                      "_w._orig_seq", *[F.col(f"_w.{c}") for c in carry])
+    winners = won.select(*KEY, "state", "attempt", "_w.seq", "_w.logged_state", "_w._orig_seq",
+                         "_w._orig_state", *[F.col(f"_w.{c}") for c in carry])
+    bodies = w.select(*KEY, "attempt", F.col("seq").alias("_orig_seq"),
+                      F.col("state").alias("_orig_state"), "job_info")
+    out = winners.join(bodies, [*KEY, "attempt", "_orig_seq", "_orig_state"], "left")
+    return out.select(*KEY, "state", "attempt", "seq", "logged_state", "job_info", "_orig_seq",
+                      *carry)
 
 
 def fold_ledger(writes: DataFrame) -> DataFrame:

@@ -176,9 +176,15 @@ def lookup_attempts(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def list_attempts(ledger: DataFrame, state: str | None = None) -> DataFrame:
-    """Attempt numbers filed under each state of every key, ascending."""
+def list_attempts(ledger: DataFrame, state: str | None = None,
+                  keys: DataFrame | None = None) -> DataFrame:
+    """Attempt numbers filed under each state of every key, ascending.
+
+    ``keys`` (granule_id, source_granule_id) limits the listing to those keys.
+    """
     rows = ledger if state is None else ledger.filter(F.col("state") == state)
+    if keys is not None:
+        rows = rows.join(keys.select(*KEY).distinct(), KEY, "left_semi")
     return rows.groupBy(*KEY, "state").agg(
         F.sort_array(F.collect_set("attempt")).alias("attempts"))
 

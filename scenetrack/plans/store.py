@@ -69,7 +69,7 @@ def ledger_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def replay_batches(writes: DataFrame, state_dir: str, batches: int = 10) -> DataFrame:
     """Merge the write log into the ledger in ``batches`` seq ranges.
 
-    Every intermediate ledger is published to ``state_dir/v{i}``; a rerun
+    Every intermediate ledger table is published to ``state_dir/v{i}``; a rerun
     with the same ``state_dir`` resumes after the last complete version.
     Range bounds are approximate quantiles of seq (one small list on the
     driver) and are stored with the versions so a resumed run cuts the same
@@ -95,9 +95,10 @@ def replay_batches(writes: DataFrame, state_dir: str, batches: int = 10) -> Data
             cond = cond & (F.col("seq") > lo)
         if hi is not None:
             cond = cond & (F.col("seq") <= hi)
-        merged = lg.merge_ledger(ledger, writes.filter(cond), log=writes)
+        # Ranges come in seq order, so every batch is later than the ledger.
+        merged = lg.merge_ledger(ledger, writes.filter(cond))
         path = f"{state_dir}/v{i + 1:05d}"
-        publish(merged, path)
+        merged.write.mode("overwrite").partitionBy("state").parquet(f"{path}/ledger")
         ledger = read_published(spark, path)
     return ledger
 

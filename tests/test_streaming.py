@@ -99,3 +99,33 @@ def test_stream_ingest_uncapped_equals_batch(spark, odd):
     want = ingest_plans.decide(scenes, read_table(spark, odd, "aux_objects"), 1 << 62)
     assert _rows(got, ingest_plans.DECISION_COLUMNS) == _rows(want, ingest_plans.DECISION_COLUMNS)
     assert {r.decision for r in got.collect()} <= {"submitted", "awaiting"}
+
+
+def _halves(df, order_col):
+    cut = df.selectExpr(f"percentile_approx({order_col}, 0.5)").first()[0]
+    return df.filter(f"{order_col} <= '{cut}'"), df.filter(f"{order_col} > '{cut}'")
+
+
+def test_stream_dedupe_restart_keeps_seen_ids(spark, odd):
+    events = read_table(spark, odd, "job_events")
+    first, second = _halves(events, "received_at")
+    folder, state = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="state-")
+    _land(first, ["received_at", "event_id"], 2, folder)
+    streams.stream_dedupe_job_events(spark, folder, state, files_per_batch=1)
+    _land(second, ["received_at", "event_id"], 2, folder, tag="b", start=100)
+    got = streams.stream_dedupe_job_events(spark, folder, state, files_per_batch=1)
+    cols = ["event_id", "detail_type", "source", "time", "received_at", "detail"]
+    assert _rows(got, cols) == _rows(jobs.dedupe_job_events(events), cols)
+
+
+def test_stream_requeue_restart_has_no_lost_or_repeated_rows(spark, odd):
+    messages = read_table(spark, odd, "retry_messages")
+    first, second = _halves(messages, "sent_at")
+    folder, state = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="state-")
+    _land(first, ["sent_at", "message_id"], 2, folder)
+    streams.stream_requeue(spark, folder, state, files_per_batch=1)
+    _land(second, ["sent_at", "message_id"], 2, folder, tag="b", start=100)
+    got = streams.stream_requeue(spark, folder, state, files_per_batch=1)
+    want = retry.requeue(messages, "scene-mask-output").rows
+    cols = ["message_id", "granule_id", "source_granule_id", "attempt", "job_name"]
+    assert _rows(got, cols) == _rows(want, cols)

@@ -47,7 +47,7 @@ def run(stream: DataFrame, handle: Callable[[DataFrame, int], None], state_dir:
     With ``available_now`` the call returns once everything present has
     been handled; otherwise it returns the running query.
     """
-    writer = (stream.writeStream.foreachBatch(handle)
+    writer = (stream.writeStream.foreachBatch(_once(stream.sparkSession, state_dir, handle))
               .option("checkpointLocation", f"{state_dir}/_checkpoint"))
     if available_now:
         q = writer.trigger(availableNow=True).start()
@@ -67,6 +67,23 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def _once(spark: SparkSession, state_dir: str, handle: Callable[[DataFrame, int], None]
+          ) -> Callable[[DataFrame, int], None]:
+    """Run ``handle`` for a batch unless an earlier attempt of it completed.
+
+    A batch that is replayed after a restart keeps the outputs, and so the
+    decisions, of its first complete run; a marker written after all outputs
+    tells a complete run from a partial one.
+    """
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        marker = f"{state_dir}/done/batch={batch_id}"
+        if path_exists(spark, f"{marker}/_SUCCESS"):
+            return
+        handle(batch, batch_id)
+        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(marker)
+    return guarded
+
+
 def _previous_version(spark: SparkSession, ledger_dir: str, batch_id: int) -> DataFrame:
     versions = sorted((int(name[1:]) for name in list_names(spark, ledger_dir)
                        if name.startswith("v") and name[1:].isdigit()), reverse=True)

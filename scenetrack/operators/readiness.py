@@ -1,9 +1,9 @@
 """Auxiliary data readiness and queue capacity.
 
 A scene is ready when the auxiliary catalog holds a daily file for its
-acquisition day under that year's folder. The reference probe is a key
-prefix search; here every usable key is reduced to its day token once, and
-scenes join that small per-day table on equality, never by a prefix scan.
+acquisition day under that year's folder. Rather than searching keys by
+prefix for every scene, every usable key is reduced to its day token once,
+and scenes join that small per-day table on equality.
 """
 
 from __future__ import annotations

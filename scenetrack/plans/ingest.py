@@ -244,7 +244,7 @@ def strict_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, strict=True)
 
 
-# Reference SQL over the raw tables.
+# The same results as plain SQL over the raw tables, for tests.
 
 QUEUE_MESSAGES_SQL = """
 SELECT batch_id, CAST(i - 1 AS INTEGER) AS position, records[i].messageId AS message_id,

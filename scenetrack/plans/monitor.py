@@ -180,7 +180,7 @@ def route_delivery_check(spark: SparkSession, root: str) -> DataFrame:
                          (delivered == 0).alias("missing"))
 
 
-# Reference SQL over the raw tables.
+# The same results as plain SQL over the raw tables, for tests.
 
 READ_JOB_EVENTS_SQL = """
 WITH e AS (

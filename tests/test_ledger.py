@@ -51,7 +51,7 @@ def test_fold_equals_replay_on_long_random_histories_with_a_hot_key(spark):
     assert got == replay(rows)
 
 
-def test_reference_examples(spark):
+def test_worked_examples(spark):
     # awaiting, submitted, retryable failure, then success on attempt 1: only SUCCESS stays
     rows = [(1, "g", "s", 0, "AWAITING", None), (2, "g", "s", 0, "SUBMITTED", None),
             (3, "g", "s", 0, "FAILURE_RETRYABLE", "{}"), (4, "g", "s", 1, "SUCCESS", "{}")]

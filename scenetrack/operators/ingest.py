@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scenetrack.constants import CREATED_EVENT_PREFIX
 from scenetrack.functions import jsonx
+from scenetrack.functions.rows import rows_where
 from scenetrack.functions.ids import base_name, granule_parts, scene_columns, strip_extension
 
 ARRIVAL_ORDER = ["received_at", "batch_id", "position", "record_index"]
@@ -53,12 +54,14 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
-def object_arrivals(messages: DataFrame) -> Split:
+def object_arrivals(messages: DataFrame, materialize: bool = False) -> Split:
     """Decode both notification layers: one row per created object.
 
     Records whose ``eventName`` is absent, NULL or starts with
     ``ObjectCreated:`` are kept; ``record_index`` is the position in the
-    storage event before that filter. Keys are kept verbatim.
+    storage event before that filter. Keys are kept verbatim. With
+    ``materialize`` the decoded messages are checkpointed once, so rows and
+    rejects do not each decode them again.
     """
     # Each stage is its own projection so that every document is parsed once.
     b = messages.withColumn("_b", jsonx.parse(F.col("body")))
@@ -79,7 +82,9 @@ def object_arrivals(messages: DataFrame) -> Split:
          "Records is not an array"),
     )
     checked = decoded.withColumn("_reason", message_reason)
-    bad_messages = checked.filter(F.col("_reason").isNotNull()).select(
+    if materialize:
+        checked = checked.drop("_b").checkpoint(eager=True)
+    bad_messages = rows_where(checked, F.col("_reason").isNotNull()).select(
         "batch_id", "position", F.lit(None).cast("int").alias("record_index"),
         F.col("_reason").alias("reason"), F.col("body").alias("raw"))
 
@@ -102,10 +107,10 @@ def object_arrivals(messages: DataFrame) -> Split:
         (F.col("object_key").isNull(), "record has no object key"),
     )
     rec = fields.withColumn("_reason", record_reason)
-    rows = rec.filter(F.col("_reason").isNull()).select(
+    rows = rows_where(rec, F.col("_reason").isNull()).select(
         "batch_id", "position", F.col("record_index").cast("int").alias("record_index"),
         "message_id", "event_name", "bucket", "object_key", "received_at")
-    bad_records = rec.filter(F.col("_reason").isNotNull()).select(
+    bad_records = rows_where(rec, F.col("_reason").isNotNull()).select(
         "batch_id", "position", F.col("record_index").cast("int").alias("record_index"),
         F.col("_reason").alias("reason"), F.col("body").alias("raw"))
     return Split(rows, bad_messages.unionByName(bad_records))
@@ -125,8 +130,8 @@ def catalog_scenes(arrivals: DataFrame) -> Split:
         "batch_id", "position", "record_index", "message_id", "received_at", "object_key",
         strip_extension(base_name("object_key")).alias("source_granule_id"))
     scenes = scene_columns(named)
-    rows = scenes.filter(F.col("_reason").isNull()).drop("_reason", "object_key")
-    rejects = scenes.filter(F.col("_reason").isNotNull()).select(
+    rows = rows_where(scenes, F.col("_reason").isNull()).drop("_reason", "object_key")
+    rejects = rows_where(scenes, F.col("_reason").isNotNull()).select(
         "batch_id", "position", "record_index", F.col("_reason").alias("reason"),
         F.col("object_key").alias("raw"))
     return Split(rows, rejects)

@@ -15,6 +15,7 @@ from scenetrack.constants import (DEAD_LETTER, DEFAULT_JOB_DEFINITION, DEFAULT_Q
                                   HOST_LOSS_PREFIX, JOB_EVENT_SOURCE, NONRETRYABLE, RETRY,
                                   RETRYABLE, SUCCESS)
 from scenetrack.functions import jsonx
+from scenetrack.functions.rows import rows_where
 from scenetrack.functions.times import iso_utc_seconds, seconds_between
 from scenetrack.operators.ingest import Split
 
@@ -52,12 +53,12 @@ def read_job_events(events: DataFrame) -> Split:
     v = jsonx.parse(F.col("detail"))
     parsed = events.select("*", v.alias("_v"))
     ok = jsonx.is_object(F.col("_v"))
-    rejects = parsed.filter(~ok).select(
+    rejects = rows_where(parsed, ~ok).select(
         "event_id", F.when(F.col("_v").isNull(), F.lit("detail is not JSON"))
         .otherwise(F.lit("detail is not a JSON object")).alias("reason"),
         F.col("detail").alias("raw"))
     d = detail_fields(F.col("_v"))
-    rows = parsed.filter(ok).select(
+    rows = rows_where(parsed, ok).select(
         "event_id", "detail_type", "source", iso_utc_seconds(F.col("time")).alias("event_time"),
         "received_at", d["job_id"].alias("job_id"), d["job_name"].alias("job_name"),
         d["job_queue"].alias("job_queue"), d["job_definition"].alias("job_definition"),
@@ -139,8 +140,8 @@ def job_work_items(rows: DataFrame, with_debug: bool = False) -> Split:
     items = rows.select("*", gid.alias("granule_id"), sid.alias("source_granule_id"),
                         attempt.alias("attempt"), debug.alias("debug_bucket"),
                         reason.alias("_reason"))
-    ok = items.filter(F.col("_reason").isNull()).drop("_reason")
-    rejects = items.filter(F.col("_reason").isNotNull()).select(
+    ok = rows_where(items, F.col("_reason").isNull()).drop("_reason")
+    rejects = rows_where(items, F.col("_reason").isNotNull()).select(
         "event_id", F.col("_reason").alias("reason"), F.col("job_info").alias("raw"))
     return Split(ok, rejects)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scenetrack.constants import DEAD_LETTER, RETRY, WORK_ITEM_FIELDS
 from scenetrack.functions import jsonx
+from scenetrack.functions.rows import rows_where
 from scenetrack.functions.ids import job_name
 from scenetrack.operators.admission import environment
 from scenetrack.operators.ingest import Split
@@ -42,8 +43,8 @@ def decode_work_items(messages: DataFrame) -> Split:
     decoded = m.select("*", gid.alias("granule_id"), sid.alias("source_granule_id"),
                        attempt.alias("attempt"), debug.alias("debug_bucket"),
                        reason.alias("_reason"))
-    ok = decoded.filter(F.col("_reason").isNull()).drop("_reason", "_v")
-    rejects = decoded.filter(F.col("_reason").isNotNull()).select(
+    ok = rows_where(decoded, F.col("_reason").isNull()).drop("_reason", "_v")
+    rejects = rows_where(decoded, F.col("_reason").isNotNull()).select(
         "message_id", F.col("_reason").alias("reason"), F.col("body").alias("raw"))
     return Split(ok, rejects)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scenetrack.constants import DEFAULT_LEDGER_PREFIX, STATES
 from scenetrack.functions import jsonx
+from scenetrack.functions.rows import rows_where
 from scenetrack.functions.ids import granule_parts
 from scenetrack.operators.ingest import Split
 from scenetrack.operators.ledger import KEY, LEDGER_COLUMNS, fold
@@ -38,8 +39,8 @@ def export_ledger(ledger: DataFrame, prefix: str = DEFAULT_LEDGER_PREFIX) -> Spl
         F.col("logged_state").alias("state"), jsonx.parse(F.col("job_info")).alias("job_info")),
         {"ignoreNullFields": "false"})
     tagged = ledger.select("*", p["valid"].alias("_valid"))
-    rows = tagged.filter("_valid").select(key.alias("key"), body.alias("body"), "state")
-    rejects = tagged.filter(~F.col("_valid")).select(
+    rows = rows_where(tagged, F.col("_valid")).select(key.alias("key"), body.alias("body"), "state")
+    rejects = rows_where(tagged, ~F.col("_valid")).select(
         F.lit("granule id does not parse").alias("reason"), *LEDGER_COLUMNS)
     return Split(rows, rejects)
 
@@ -77,8 +78,8 @@ def import_ledger(objects: DataFrame, prefix: str = DEFAULT_LEDGER_PREFIX) -> Sp
         attempt.alias("attempt"),
         F.try_variant_get(F.col("_v"), "$.state", "string").alias("logged_state"),
         job_info.alias("job_info"))
-    rows = out.filter(F.col("_reason").isNull()).drop("_reason", "body")
-    rejects = out.filter(F.col("_reason").isNotNull()).select(
+    rows = rows_where(out, F.col("_reason").isNull()).drop("_reason", "body")
+    rejects = rows_where(out, F.col("_reason").isNotNull()).select(
         "key", F.col("_reason").alias("reason"))
     return Split(rows, rejects)
 

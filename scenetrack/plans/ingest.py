@@ -41,9 +41,9 @@ def _messages(spark: SparkSession, root: str, first_only: bool = False) -> DataF
     return ingest.queue_messages(read_table(spark, root, "queue_batches"), first_only)
 
 
-def scenes_of(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scenes_of(messages: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Scene catalog rows and all rejects (undecodable messages, bad names)."""
-    arrivals = ingest.object_arrivals(messages)
+    arrivals = ingest.object_arrivals(messages, materialize)
     scenes = ingest.catalog_scenes(arrivals.rows)
     return scenes.rows, arrivals.rejects.unionByName(scenes.rejects)
 
@@ -73,8 +73,8 @@ def plan_ingest(messages: DataFrame, aux: DataFrame, queues: DataFrame, jobs: Da
     ``strict`` mode a batch containing any reject fails as a whole: none of
     its arrivals are decided and it is listed in ``failed_batches``.
     """
-    scenes, rejects = scenes_of(messages)
-    # Every output derives from the decoded scenes: decode them once.
+    # Every output derives from the decoded messages: decode them once.
+    scenes, rejects = scenes_of(messages, materialize=True)
     scenes = scenes.checkpoint(eager=True)
     failed = None
     if strict:

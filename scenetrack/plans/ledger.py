@@ -42,7 +42,8 @@ def merge_ledger(spark: SparkSession, root: str, cut: int | None = None) -> Data
         cut_col = writes.select(F.percentile_approx("seq", 0.5, 100_000)).scalar()
     else:
         cut_col = F.lit(cut)
-    base = lg.fold_ledger(writes.filter(F.col("seq") <= cut_col))
+    # The existing ledger is a stored version in practice; materialize it once.
+    base = lg.fold_ledger(writes.filter(F.col("seq") <= cut_col)).checkpoint(eager=True)
     return lg.merge_ledger(base, writes.filter(F.col("seq") > cut_col), log=writes)
 
 

@@ -20,6 +20,7 @@ from scenetrack.functions.ids import job_name
 from scenetrack.functions.ordered import global_rank
 from scenetrack.operators import admission, ingest, readiness
 from scenetrack.plans.ledger import granule_date_sql
+from scenetrack.plans.outputs import write_sides
 from scenetrack.session import new_run_dir
 from scenetrack.sources.tables import read_table
 
@@ -152,13 +153,17 @@ def queue_messages_first_only(spark: SparkSession, root: str) -> DataFrame:
 
 
 def object_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Created objects named by the notifications."""
-    return ingest.object_arrivals(_messages(spark, root)).rows
+    """Created objects named by the notifications; undecodable messages go to rejects."""
+    out = ingest.object_arrivals(_messages(spark, root))
+    write_sides(spark, "object_arrivals", {"rejects": out.rejects})
+    return out.rows
 
 
 def catalog_scenes(spark: SparkSession, root: str) -> DataFrame:
-    """The scene catalog of all arrivals."""
-    return scenes_of(_messages(spark, root))[0].select(*ingest.SCENE_COLUMNS)
+    """The scene catalog of all arrivals; bad messages and names go to rejects."""
+    scenes, rejects = scenes_of(_messages(spark, root))
+    write_sides(spark, "catalog_scenes", {"rejects": rejects})
+    return scenes.select(*ingest.SCENE_COLUMNS)
 
 
 def catalog_granules(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from scenetrack.functions.ordered import global_rank
 from scenetrack.operators import jobs
 from scenetrack.operators import ledger as lg
 from scenetrack.operators import retry
+from scenetrack.plans.outputs import write_partitioned, write_sides
 from scenetrack.session import new_run_dir
 from scenetrack.sources.tables import read_table
 
@@ -80,7 +81,9 @@ def _terminal_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def read_job_events(spark: SparkSession, root: str) -> DataFrame:
     """Job events with typed envelope and job fields."""
-    return jobs.read_job_events(_events(spark, root)).rows.select(*jobs.READ_COLUMNS)
+    read = jobs.read_job_events(_events(spark, root))
+    write_sides(spark, "read_job_events", {"rejects": read.rejects})
+    return read.rows.select(*jobs.READ_COLUMNS)
 
 
 def dedupe_job_events(spark: SparkSession, root: str) -> DataFrame:
@@ -108,20 +111,23 @@ def classify_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_work_items(spark: SparkSession, root: str) -> DataFrame:
-    """Work items recovered from job environments."""
-    return jobs.job_work_items(_terminal_facts(spark, root)).rows.select(*jobs.WORK_ITEM_COLUMNS)
+    """Work items recovered from job environments; jobs without one go to rejects."""
+    items = jobs.job_work_items(_terminal_facts(spark, root))
+    write_sides(spark, "job_work_items", {"rejects": items.rejects})
+    return items.rows.select(*jobs.WORK_ITEM_COLUMNS)
 
 
 def job_work_items_with_debug(spark: SparkSession, root: str) -> DataFrame:
-    """Work items carrying the debug bucket too."""
-    return jobs.job_work_items(_terminal_facts(spark, root), with_debug=True).rows.select(
-        *jobs.WORK_ITEM_COLUMNS)
+    """Work items carrying the debug bucket too; jobs without one go to rejects."""
+    items = jobs.job_work_items(_terminal_facts(spark, root), with_debug=True)
+    write_sides(spark, "job_work_items_with_debug", {"rejects": items.rejects})
+    return items.rows.select(*jobs.WORK_ITEM_COLUMNS)
 
 
 def route_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Retry and dead-letter messages of failed jobs."""
+    """Retry and dead-letter messages of failed jobs, written partitioned by destination."""
     items, _ = classified_items(_events(spark, root))
-    return jobs.route_failures(items)
+    return write_partitioned(spark, "routes", jobs.route_failures(items), "destination")
 
 
 def monitor_jobs_job(spark: SparkSession, root: str) -> DataFrame:

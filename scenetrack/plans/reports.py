@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scenetrack.operators import inventory as inv
+from scenetrack.plans.outputs import write_partitioned
 from scenetrack.sources.tables import read_table
 
 
@@ -59,9 +60,11 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_inventory(spark: SparkSession, root: str, label: str | None = None) -> DataFrame:
-    """Today's listing of the ledger prefix added to the kept daily listings."""
-    return inv.snapshot_inventory(read_table(spark, root, "ledger_objects"), _listing(spark, root),
-                                  label=label)
+    """Today's listing of the ledger prefix added to the kept daily listings,
+    written as a new listing version partitioned by ``dt``."""
+    listing = inv.snapshot_inventory(read_table(spark, root, "ledger_objects"),
+                                     _listing(spark, root), label=label)
+    return write_partitioned(spark, "listing", listing, "dt")
 
 
 def write_listing(listing: DataFrame, path: str) -> None:

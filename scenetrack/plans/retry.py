@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scenetrack.constants import DEFAULT_OUTPUT_BUCKET
 from scenetrack.operators import retry
 from scenetrack.operators.ingest import Split
+from scenetrack.plans.outputs import write_sides
 from scenetrack.session import new_run_dir
 from scenetrack.sources.tables import read_table
 
@@ -25,8 +26,10 @@ def write_requeue(run: Split, path: str) -> None:
 
 
 def next_attempts(spark: SparkSession, root: str) -> DataFrame:
-    """Retry messages decoded with the next attempt number."""
-    return retry.next_attempts(_messages(spark, root)).rows
+    """Retry messages decoded with the next attempt number; bad bodies go to rejects."""
+    out = retry.next_attempts(_messages(spark, root))
+    write_sides(spark, "next_attempts", {"rejects": out.rejects})
+    return out.rows
 
 
 def requeue(spark: SparkSession, root: str, output_bucket: str = DEFAULT_OUTPUT_BUCKET,

@@ -12,6 +12,7 @@ from scenetrack.functions.ids import granule_acquisition_date
 from scenetrack.functions.ordered import global_rank
 from scenetrack.operators import admission, inventory, readiness, store
 from scenetrack.operators import ledger as lg
+from scenetrack.plans.outputs import write_partitioned, write_sides
 from scenetrack.session import new_run_dir, path_exists
 from scenetrack.sources.tables import read_table
 
@@ -34,14 +35,17 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Object key and body of every ledger record."""
-    return store.export_ledger(lg.fold_ledger(_writes(spark, root))).rows
+    """Object key and body of every ledger record, written partitioned by filed
+    state; records with unparseable granule IDs go to rejects."""
+    out = store.export_ledger(lg.fold_ledger(_writes(spark, root)))
+    return write_partitioned(spark, "export", out.rows, "state", {"rejects": out.rejects})
 
 
 def import_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger rows from the stored object tree."""
-    return store.import_ledger(read_table(spark, root, "ledger_objects")).rows.select(
-        *store.IMPORT_COLUMNS)
+    """Ledger rows from the stored object tree; bad keys and bodies go to rejects."""
+    out = store.import_ledger(read_table(spark, root, "ledger_objects"))
+    write_sides(spark, "import_ledger", {"rejects": out.rejects})
+    return out.rows.select(*store.IMPORT_COLUMNS)
 
 
 def publish_ledger(spark: SparkSession, root: str) -> DataFrame:

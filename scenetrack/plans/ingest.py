@@ -67,15 +67,21 @@ def plan_ingest(messages: DataFrame, aux: DataFrame, queues: DataFrame, jobs: Da
                 queue: str = DEFAULT_QUEUE, threshold: int = DEFAULT_THRESHOLD,
                 definition: str = DEFAULT_JOB_DEFINITION,
                 output_bucket: str = DEFAULT_OUTPUT_BUCKET, seq_base: int = 0,
-                strict: bool = False) -> IngestPlan:
+                strict: bool = False, fail_fast: bool = False) -> IngestPlan:
     """Decide every notified scene; see the module docstring.
 
     Ledger writes get seq ``seq_base + 1, 2, ...`` in arrival order. In
     ``strict`` mode a batch containing any reject fails as a whole: none of
-    its arrivals are decided and it is listed in ``failed_batches``.
+    its arrivals are decided and it is listed in ``failed_batches``. With
+    ``fail_fast`` any reject raises ``ValueError`` before anything is decided,
+    as a single-invocation consumer would.
     """
     # Every output derives from the decoded messages: decode them once.
     scenes, rejects = scenes_of(messages, materialize=True)
+    if fail_fast:
+        first = rejects.orderBy("batch_id", "position", "record_index").first()
+        if first is not None:
+            raise ValueError(f"batch {first.batch_id} message {first.position}: {first.reason}")
     scenes = scenes.checkpoint(eager=True)
     failed = None
     if strict:

@@ -66,3 +66,11 @@ def test_capacity_defers_ready_arrivals_beyond_the_free_slots(spark):
     writes = sorted((r.seq, r.state) for r in plan.writes.collect())
     assert writes == [(101, "SUBMITTED"), (102, "SUBMITTED"), (103, "AWAITING")]
     assert plan.submissions.count() == 2 and plan.deferred.count() == 3
+
+
+def test_fail_fast_raises_on_the_first_bad_message(spark):
+    import pytest
+    batches = _batches(spark, [[_body(f"a/{SCENE}.zip"), "{broken"]])
+    aux, queues, jobs = _tables(spark)
+    with pytest.raises(ValueError, match="batch 0 message 1"):
+        plans.plan_ingest(ingest.queue_messages(batches), aux, queues, jobs, fail_fast=True)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenetrack.constants import DEFAULT_JOB_DEFINITION, DEFAULT_QUEUE_ARN
+from scenetrack.constants import DEFAULT_JOB_DEFINITION, DEFAULT_QUEUE_ARN, JOB_EVENT_SOURCE
 from scenetrack.functions.ordered import global_rank
 from scenetrack.operators import jobs
 from scenetrack.operators import ledger as lg
@@ -33,11 +33,17 @@ class MonitorRun:
     rejects: DataFrame
 
 
+def batch_events(events: DataFrame) -> DataFrame:
+    """Events of the job service only: a raw-column filter that reaches the
+    Parquet scan, so other events are never decoded."""
+    return events.filter(F.col("source") == JOB_EVENT_SOURCE)
+
+
 def classified_items(events: DataFrame, queue_arn: str = DEFAULT_QUEUE_ARN,
                      definition: str = DEFAULT_JOB_DEFINITION,
                      with_debug: bool = False) -> tuple[DataFrame, DataFrame]:
     """Finished jobs with facts, state, work item and destination; and rejects."""
-    read = jobs.read_job_events(events)
+    read = jobs.read_job_events(batch_events(events))
     facts = jobs.job_facts(jobs.terminal_job_events(read.rows, queue_arn, definition))
     items = jobs.job_work_items(facts, with_debug)
     return jobs.routed(items.rows), read.rejects.unionByName(items.rejects)
@@ -75,7 +81,7 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _terminal_facts(spark: SparkSession, root: str) -> DataFrame:
-    read = jobs.read_job_events(_events(spark, root)).rows
+    read = jobs.read_job_events(batch_events(_events(spark, root))).rows
     return jobs.job_facts(jobs.terminal_job_events(read))
 
 
@@ -93,7 +99,7 @@ def dedupe_job_events(spark: SparkSession, root: str) -> DataFrame:
 
 def terminal_job_events(spark: SparkSession, root: str) -> DataFrame:
     """Finished jobs of the processing queue and definition."""
-    read = jobs.read_job_events(_events(spark, root)).rows
+    read = jobs.read_job_events(batch_events(_events(spark, root))).rows
     return jobs.terminal_job_events(read).select("event_id", "received_at", "job_id", "status",
                                                  "job_info")
 

@@ -4,8 +4,10 @@ Every stream reads Parquet files as they land in a folder and handles each
 micro-batch with ``foreachBatch``. Outputs of batch ``n`` are written to
 folders named ``batch=n`` and overwritten when a batch is replayed after a
 restart, so the checkpoint plus these folders give exactly-once results.
-Ledger versions are published to ``ledger/v{n}``; the newest complete one is
-the current ledger, and each batch reads only the version before it.
+Ledger versions are published to ``ledger/v{n}`` copy-on-write by acquisition
+day: a batch rewrites only the days it touches, and each version's manifest
+maps every day to the folder holding it. The newest complete manifest is the
+current ledger; each batch reads only the version before it.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -84,27 +86,64 @@ def _once(spark: SparkSession, state_dir: str, handle: Callable[[DataFrame, int]
     return guarded
 
 
-def _previous_version(spark: SparkSession, ledger_dir: str, batch_id: int) -> DataFrame:
+_PART = "_day"
+
+
+def _day_part(granule_id: Column) -> Column:
+    """Partition of a ledger record: its acquisition day, or ``none``."""
+    return F.coalesce(F.date_format(granule_acquisition_date(granule_id), "yyyy-MM-dd"),
+                      F.lit("none"))
+
+
+def _manifest(spark: SparkSession, ledger_dir: str, before: int) -> tuple[int, dict[str, str]]:
+    """The newest complete version before ``before`` and its day -> folder map.
+
+    The map has one entry per acquisition day, so it is small.
+    """
     versions = sorted((int(name[1:]) for name in list_names(spark, ledger_dir)
                        if name.startswith("v") and name[1:].isdigit()), reverse=True)
     for n in versions:
-        if n < batch_id and path_exists(spark, f"{ledger_dir}/v{n:08d}/_SUCCESS"):
-            return spark.read.parquet(f"{ledger_dir}/v{n:08d}").select(*lg.LEDGER_COLUMNS)
-    empty = spark.createDataFrame([], ", ".join([
-        "seq bigint", "granule_id string", "source_granule_id string", "attempt int",
-        "state string", "job_info string"]))
-    return lg.fold_ledger(empty)
+        path = f"{ledger_dir}/v{n:08d}/_manifest"
+        if n < before and path_exists(spark, f"{path}/_SUCCESS"):
+            return n, {r.day: r.path for r in spark.read.parquet(path).collect()}
+    return -1, {}
+
+
+def _ledger_of(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        empty = spark.createDataFrame([], ", ".join([
+            "seq bigint", "granule_id string", "source_granule_id string", "attempt int",
+            "state string", "job_info string"]))
+        return lg.fold_ledger(empty)
+    return spark.read.parquet(*paths).select(*lg.LEDGER_COLUMNS)
 
 
 def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest complete ledger version of a stream."""
-    return _previous_version(spark, f"{state_dir}/ledger", 1 << 40)
+    _, days = _manifest(spark, f"{state_dir}/ledger", 1 << 62)
+    return _ledger_of(spark, sorted(days.values()))
 
 
 def _publish_merge(spark: SparkSession, state_dir: str, writes: DataFrame, batch_id: int) -> None:
+    """Merge a batch into the ledger and publish version ``batch_id``.
+
+    Copy on write by acquisition day: only the days the batch touches are
+    read, merged and written; the new manifest points every other day at the
+    folder of the version that last wrote it.
+    """
     ledger_dir = f"{state_dir}/ledger"
-    merged = lg.merge_ledger(_previous_version(spark, ledger_dir, batch_id), writes)
-    merged.write.mode("overwrite").parquet(f"{ledger_dir}/v{batch_id:08d}")
+    _, days = _manifest(spark, ledger_dir, batch_id)
+    tagged = writes.withColumn(_PART, _day_part(F.col("granule_id")))
+    touched = [r[0] for r in tagged.select(_PART).distinct().collect()]
+    old = _ledger_of(spark, sorted(days[d] for d in touched if d in days))
+    merged = lg.merge_ledger(old, tagged.drop(_PART))
+    out = f"{ledger_dir}/v{batch_id:08d}"
+    merged.withColumn(_PART, _day_part(F.col("granule_id"))) \
+        .write.mode("overwrite").partitionBy(_PART).parquet(f"{out}/data")
+    for d in touched:
+        days[d] = f"{out}/data/{_PART}={d}"
+    spark.createDataFrame(sorted(days.items()), "day string, path string") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{out}/_manifest")
 
 
 # Ledger from the write log.

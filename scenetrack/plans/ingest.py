@@ -160,14 +160,14 @@ def queue_messages_first_only(spark: SparkSession, root: str) -> DataFrame:
 
 def object_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Created objects named by the notifications; undecodable messages go to rejects."""
-    out = ingest.object_arrivals(_messages(spark, root))
+    out = ingest.object_arrivals(_messages(spark, root), materialize=True)
     write_sides(spark, "object_arrivals", {"rejects": out.rejects})
     return out.rows
 
 
 def catalog_scenes(spark: SparkSession, root: str) -> DataFrame:
     """The scene catalog of all arrivals; bad messages and names go to rejects."""
-    scenes, rejects = scenes_of(_messages(spark, root))
+    scenes, rejects = scenes_of(_messages(spark, root), materialize=True)
     write_sides(spark, "catalog_scenes", {"rejects": rejects})
     return scenes.select(*ingest.SCENE_COLUMNS)
 

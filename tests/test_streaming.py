@@ -145,3 +145,23 @@ def test_ledger_versions_rewrite_only_touched_days(spark):
     assert written == ["_day=2025-03-01"]
     got = sorted((r.granule_id, r.state) for r in current_ledger(spark, state).collect())
     assert got == [(g1, "SUCCESS"), (g2, "SUBMITTED")]
+
+
+def test_capped_stream_counts_earlier_submissions_against_capacity(spark):
+    from test_ingest_modes import SCENE, _batches, _body, _tables
+    aux, queues, jobs_df = _tables(spark, active=8)
+    root = tempfile.mkdtemp(prefix="tables-")
+    aux.write.parquet(f"{root}/aux")
+    queues.selectExpr("queue_name", "'arn' AS queue_arn", "1 AS priority", "'ENABLED' AS state") \
+        .write.parquet(f"{root}/queues")
+    jobs_df.selectExpr("job_name AS job_id", "job_name", "job_queue", "status",
+                       "timestamp_ntz'2025-03-01 00:00:00' AS created_at",
+                       "timestamp_ntz'2025-03-01 00:00:00' AS listed_at").write.parquet(f"{root}/jobs")
+    batches = _batches(spark, [[_body(f"a/{SCENE}.zip")] for _ in range(4)])
+    folder, state = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="state-")
+    _land(batches, ["received_at", "batch_id"], 2, folder)
+    got = streams.stream_ingest(spark, folder, state, aux_path=f"{root}/aux",
+                                queues_path=f"{root}/queues", jobs_path=f"{root}/jobs",
+                                threshold=10, files_per_batch=1)
+    decisions = sorted((r.batch_id, r.decision) for r in got.collect())
+    assert decisions == [(0, "submitted"), (1, "submitted"), (2, "deferred"), (3, "deferred")]

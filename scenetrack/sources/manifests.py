@@ -40,5 +40,6 @@ def read_inventory_manifests(spark: SparkSession, root: str, start: str | None =
     data = spark.read.schema(_DATA_SCHEMA).parquet(*paths).withColumn(
         "_file", F.col("_metadata.file_path"))
     files = entries.withColumn("_file", F.regexp_replace("path", r"^(?!file:)/", "file:/"))
-    tagged = data.join(F.broadcast(files.select("_file", "dt")), "_file")
+    # One row per data file: left to adaptive execution to broadcast once measured.
+    tagged = data.join(files.select("_file", "dt"), "_file")
     return tagged.select(*[f.name for f in SCHEMAS["log_inventory"].fields])

@@ -182,19 +182,26 @@ def stream_state_summary(spark: SparkSession, folder: str, state_dir: str,
         granules = new.groupBy("state", "acquisition_date").agg(F.count(F.lit(1)).alias("granules"))
         both = writes.join(granules, ["state", "acquisition_date"], "full")
         _write_batch(both.fillna(0, ["writes", "granules"]), counts_path, batch_id)
+        # The updated result table, one small row per (state, date).
+        _write_batch(_running_counts(spark, counts_path, batch_id + 1), f"{state_dir}/result",
+                     batch_id)
 
     run(source(spark, folder, "ledger_writes", files_per_batch, pattern), handle, state_dir)
     return summary_result(spark, state_dir)
 
 
-def summary_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The running counts as of the last completed batch."""
-    return (spark.read.parquet(f"{state_dir}/counts")
+def _running_counts(spark: SparkSession, counts_path: str, before: int) -> DataFrame:
+    return (spark.read.parquet(counts_path).filter(F.col("batch") < before)
             .groupBy("state", "acquisition_date")
             .agg(F.sum("writes").cast("long").alias("writes"),
                  F.sum("granules").cast("long").alias("granules")))
 
 
+def summary_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The running counts as of the last completed batch."""
+    return _running_counts(spark, f"{state_dir}/counts", 1 << 62)
+
+
 # Redelivered job events.
 
 _DEDUPE_SCHEMA = T.StructType([

@@ -10,7 +10,7 @@ from scenetrack.constants import (DEFAULT_JOB_DEFINITION, DEFAULT_LEDGER_PREFIX,
                                   SUBMITTED)
 from scenetrack.functions.ids import granule_acquisition_date
 from scenetrack.functions.ordered import global_rank
-from scenetrack.operators import admission, inventory, readiness, store
+from scenetrack.operators import admission, inventory, readiness, store, versions
 from scenetrack.operators import ledger as lg
 from scenetrack.plans.outputs import write_partitioned, write_sides
 from scenetrack.session import new_run_dir, path_exists
@@ -73,26 +73,23 @@ def ledger_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def replay_batches(writes: DataFrame, state_dir: str, batches: int = 10) -> DataFrame:
     """Merge the write log into the ledger in ``batches`` seq ranges.
 
-    Every intermediate ledger table is published to ``state_dir/v{i}``; a rerun
-    with the same ``state_dir`` resumes after the last complete version.
-    Range bounds are approximate quantiles of seq (one small list on the
-    driver) and are stored with the versions so a resumed run cuts the same
-    ranges.
+    Every intermediate ledger is published as a version below
+    ``state_dir/ledger`` (copy-on-write by acquisition day, so a range only
+    rewrites the days it touches); a rerun with the same ``state_dir``
+    resumes after the last complete version. Range bounds are approximate
+    quantiles of seq (one small list on the driver), stored with the
+    versions so a resumed run cuts the same ranges.
     """
     spark = writes.sparkSession
     bounds_path = f"{state_dir}/bounds"
+    ledger_dir = f"{state_dir}/ledger"
     if not path_exists(spark, f"{bounds_path}/_SUCCESS"):
         qs = writes.approxQuantile("seq", [i / batches for i in range(1, batches)], 0.0001)
         spark.createDataFrame([(i, int(b)) for i, b in enumerate(qs)], "i int, bound long") \
             .coalesce(1).write.mode("overwrite").parquet(bounds_path)
     cuts = [r.bound for r in spark.read.parquet(bounds_path).orderBy("i").collect()]
     edges = [None, *cuts, None]
-    done = 0
-    while done < batches and path_exists(spark, f"{state_dir}/v{done + 1:05d}/ledger/_SUCCESS"):
-        done += 1
-    ledger = (read_published(spark, f"{state_dir}/v{done:05d}") if done
-              else lg.fold_ledger(writes.limit(0)))
-    for i in range(done, batches):
+    for i in range(versions.latest_version(spark, ledger_dir) + 1, batches):
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)
         if lo is not None:
@@ -100,11 +97,8 @@ def replay_batches(writes: DataFrame, state_dir: str, batches: int = 10) -> Data
         if hi is not None:
             cond = cond & (F.col("seq") <= hi)
         # Ranges come in seq order, so every batch is later than the ledger.
-        merged = lg.merge_ledger(ledger, writes.filter(cond))
-        path = f"{state_dir}/v{i + 1:05d}"
-        merged.write.mode("overwrite").partitionBy("state").parquet(f"{path}/ledger")
-        ledger = read_published(spark, path)
-    return ledger
+        versions.publish_merge(spark, ledger_dir, writes.filter(cond), i)
+    return versions.current_ledger(spark, ledger_dir)
 
 
 def ledger_replay_batches(spark: SparkSession, root: str, batches: int = 10) -> DataFrame:

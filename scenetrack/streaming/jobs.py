@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -27,7 +27,8 @@ from scenetrack.operators import ledger as lg
 from scenetrack.operators import readiness, retry
 from scenetrack.plans import ingest as ingest_plans
 from scenetrack.plans import monitor as monitor_plans
-from scenetrack.session import list_names, new_run_dir, path_exists
+from scenetrack.operators.versions import current_ledger, publish_merge
+from scenetrack.session import new_run_dir, path_exists
 from scenetrack.sources.tables import SCHEMAS
 
 
@@ -86,75 +87,15 @@ def _once(spark: SparkSession, state_dir: str, handle: Callable[[DataFrame, int]
     return guarded
 
 
-_PART = "_day"
-
-
-def _day_part(granule_id: Column) -> Column:
-    """Partition of a ledger record: its acquisition day, or ``none``."""
-    return F.coalesce(F.date_format(granule_acquisition_date(granule_id), "yyyy-MM-dd"),
-                      F.lit("none"))
-
-
-def _manifest(spark: SparkSession, ledger_dir: str, before: int) -> tuple[int, dict[str, str]]:
-    """The newest complete version before ``before`` and its day -> folder map.
-
-    The map has one entry per acquisition day, so it is small.
-    """
-    versions = sorted((int(name[1:]) for name in list_names(spark, ledger_dir)
-                       if name.startswith("v") and name[1:].isdigit()), reverse=True)
-    for n in versions:
-        path = f"{ledger_dir}/v{n:08d}/_manifest"
-        if n < before and path_exists(spark, f"{path}/_SUCCESS"):
-            return n, {r.day: r.path for r in spark.read.parquet(path).collect()}
-    return -1, {}
-
-
-def _ledger_of(spark: SparkSession, paths: list[str]) -> DataFrame:
-    if not paths:
-        empty = spark.createDataFrame([], ", ".join([
-            "seq bigint", "granule_id string", "source_granule_id string", "attempt int",
-            "state string", "job_info string"]))
-        return lg.fold_ledger(empty)
-    return spark.read.parquet(*paths).select(*lg.LEDGER_COLUMNS)
-
-
-def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The newest complete ledger version of a stream."""
-    _, days = _manifest(spark, f"{state_dir}/ledger", 1 << 62)
-    return _ledger_of(spark, sorted(days.values()))
-
-
-def _publish_merge(spark: SparkSession, state_dir: str, writes: DataFrame, batch_id: int) -> None:
-    """Merge a batch into the ledger and publish version ``batch_id``.
-
-    Copy on write by acquisition day: only the days the batch touches are
-    read, merged and written; the new manifest points every other day at the
-    folder of the version that last wrote it.
-    """
-    ledger_dir = f"{state_dir}/ledger"
-    _, days = _manifest(spark, ledger_dir, batch_id)
-    tagged = writes.withColumn(_PART, _day_part(F.col("granule_id")))
-    touched = [r[0] for r in tagged.select(_PART).distinct().collect()]
-    old = _ledger_of(spark, sorted(days[d] for d in touched if d in days))
-    merged = lg.merge_ledger(old, tagged.drop(_PART))
-    out = f"{ledger_dir}/v{batch_id:08d}"
-    merged.withColumn(_PART, _day_part(F.col("granule_id"))) \
-        .write.mode("overwrite").partitionBy(_PART).parquet(f"{out}/data")
-    for d in touched:
-        days[d] = f"{out}/data/{_PART}={d}"
-    spark.createDataFrame(sorted(days.items()), "day string, path string") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{out}/_manifest")
-
-
 # Ledger from the write log.
 
 def stream_ledger(spark: SparkSession, folder: str, state_dir: str,
                   files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
     """Merge each micro-batch of ledger writes into the ledger and publish it."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _publish_merge(spark, state_dir, batch.select(*lg.WRITE_COLUMNS), batch_id)
+        publish_merge(spark, f"{state_dir}/ledger", batch.select(*lg.WRITE_COLUMNS), batch_id)
     run(source(spark, folder, "ledger_writes", files_per_batch, pattern), handle, state_dir)
-    return current_ledger(spark, state_dir)
+    return current_ledger(spark, f"{state_dir}/ledger")
 
 
 # Running write counts.
@@ -280,10 +221,10 @@ def stream_monitor(spark: SparkSession, folder: str, state_dir: str,
             f"{state_dir}/routes/batch={batch_id}")
         _write_batch(result.rejects, f"{state_dir}/rejects", batch_id)
         writes = spark.read.parquet(f"{writes_path}/batch={batch_id}")
-        _publish_merge(spark, state_dir, writes.select(*lg.WRITE_COLUMNS), batch_id)
+        publish_merge(spark, f"{state_dir}/ledger", writes.select(*lg.WRITE_COLUMNS), batch_id)
 
     run(source(spark, folder, "job_events", files_per_batch, pattern), handle, state_dir)
-    return current_ledger(spark, state_dir)
+    return current_ledger(spark, f"{state_dir}/ledger")
 
 
 # Ingest.

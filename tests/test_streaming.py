@@ -132,18 +132,18 @@ def test_stream_requeue_restart_has_no_lost_or_repeated_rows(spark, odd):
 
 
 def test_ledger_versions_rewrite_only_touched_days(spark):
-    from scenetrack.streaming.jobs import _publish_merge, current_ledger
+    from scenetrack.operators.versions import current_ledger, publish_merge
     schema = "seq bigint, granule_id string, source_granule_id string, attempt int, state string, job_info string"
     g1, g2 = "HLS.S30.T1.2025060T000000.v2.0", "HLS.S30.T2.2025061T000000.v2.0"
     state = tempfile.mkdtemp(prefix="state-")
     first = spark.createDataFrame([(1, g1, "s", 0, "SUBMITTED", None), (2, g2, "s", 0, "SUBMITTED", None)], schema)
     second = spark.createDataFrame([(3, g1, "s", 0, "SUCCESS", "{}")], schema)
-    _publish_merge(spark, state, first, 0)
-    _publish_merge(spark, state, second, 1)
+    publish_merge(spark, os.path.join(state, "ledger"), first, 0)
+    publish_merge(spark, os.path.join(state, "ledger"), second, 1)
     written = sorted(d for d in os.listdir(os.path.join(state, "ledger", "v00000001", "data"))
                      if d.startswith("_day="))
     assert written == ["_day=2025-03-01"]
-    got = sorted((r.granule_id, r.state) for r in current_ledger(spark, state).collect())
+    got = sorted((r.granule_id, r.state) for r in current_ledger(spark, os.path.join(state, "ledger")).collect())
     assert got == [(g1, "SUCCESS"), (g2, "SUBMITTED")]
 
 

@@ -43,3 +43,16 @@ def test_approx_state_summary_close_to_exact(spark, medium):
             assert a_granules == granules
         else:
             assert abs(a_granules - granules) <= 0.05 * granules
+
+
+def test_approx_summary_stays_within_five_percent_on_large_groups(spark):
+    from pyspark.sql import functions as F
+    from scenetrack.operators import inventory as inv
+    events = spark.range(300_000).select(
+        (F.col("id") % 3).cast("string").alias("state"), F.lit("S30").alias("platform"),
+        F.lit(None).cast("timestamp_ntz").alias("acquisition_date"),
+        F.concat(F.lit("G"), (F.col("id") % 120_000).cast("string")).alias("granule_id"))
+    exact = {r.state: r.granules for r in inv.state_summary(events).collect()}
+    approx = {r.state: r.granules for r in inv.approx_state_summary(events).collect()}
+    for state, n in exact.items():
+        assert abs(approx[state] - n) <= 0.05 * n

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from scenetrack.functions.ids import job_name
 from scenetrack.functions.ordered import global_rank
 
-# Up to this many admitted rows the first k are found with a distributed
-# top-k (each task keeps its k best rows) and joined back as a broadcast of
-# at most k keys; beyond it a distributed rank is used instead.
-TOP_K_LIMIT = 200_000
+# Up to this many admitted rows the first k are found with a top-k: each task
+# keeps its k best rows and one task merges them, so that task sees k rows per
+# input partition; the result is joined back as a broadcast of at most k keys.
+# Beyond it a distributed rank is used, which never gathers rows in one task.
+TOP_K_LIMIT = 1_000
 
 
 def admit_first(rows: DataFrame, order: list[str], k: int, flag: str = "admitted") -> DataFrame:

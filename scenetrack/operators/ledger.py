@@ -130,12 +130,13 @@ def merge_ledger(ledger: DataFrame, new_writes: DataFrame,
     touched = new.groupBy(*KEY).agg(F.min("seq").alias("_first_new"))
     untouched = ledger.join(touched, KEY, "left_anti")
     old = _as_writes(ledger.join(touched, KEY, "left_semi"))
-    if log is None:
-        redo = old.unionByName(new)
-    else:
+    redo = old.unionByName(new)
+    if log is not None:
         newest_old = old.groupBy(*KEY).agg(F.max("seq").alias("_last_old"))
         late = (touched.join(newest_old, KEY)
                 .filter(F.col("_first_new") <= F.col("_last_old")).select(*KEY))
+    # Out-of-order batches are rare; only then is the log read for those keys.
+    if log is not None and not late.isEmpty():
         from_log = _with_logged_state(log.select(*WRITE_COLUMNS).join(late, KEY, "left_semi"))
         in_order = old.join(late, KEY, "left_anti").unionByName(
             new.join(late, KEY, "left_anti"))

@@ -51,7 +51,8 @@ def import_ledger(spark: SparkSession, root: str) -> DataFrame:
 def publish_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Fold the write log and publish it as a new version; returns the published rows."""
     out = new_run_dir(spark, "ledger")
-    publish(lg.fold_ledger(_writes(spark, root)), out)
+    # The table, its export and the rejects all come from one folded ledger.
+    publish(lg.fold_ledger(_writes(spark, root)).checkpoint(eager=True), out)
     return read_published(spark, out)
 
 

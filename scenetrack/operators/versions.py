@@ -72,7 +72,9 @@ def publish_merge(spark: SparkSession, ledger_dir: str, writes: DataFrame, batch
     old = _ledger_of(spark, sorted(days[d] for d in touched if d in days))
     merged = lg.merge_ledger(old, tagged.drop(_PART))
     out = f"{ledger_dir}/v{batch_id:08d}"
-    merged.withColumn(_PART, _day_part(F.col("granule_id"))) \
+    # Rebalance by day: few files per day, and adaptive execution still
+    # splits a day that holds a large share of the records.
+    merged.withColumn(_PART, _day_part(F.col("granule_id"))).hint("rebalance", _PART) \
         .write.mode("overwrite").partitionBy(_PART).parquet(f"{out}/data")
     for d in touched:
         days[d] = f"{out}/data/{_PART}={d}"

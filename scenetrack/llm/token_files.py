@@ -100,4 +100,4 @@ def read_tokens(spark: SparkSession, folder: str, key: str = "doc_id", bits: int
                 yield found
 
     schema = f"`{key}` bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<bigint>" * with_ids
-    return parts.repartition(F.col("part")).mapInPandas(read, schema)
+    return parts.repartition(max(parts.count(), 1), "part").mapInPandas(read, schema)

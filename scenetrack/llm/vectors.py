@@ -108,7 +108,9 @@ def search_blocks(queries: DataFrame, data: DataFrame, k: int, rough: Score, exa
     sent = kept(queries.select("query_id", "vector", "chunk", F.explode("wanted").alias("to")).select(
         "query_id", "vector", "chunk", "to.block", "to.parts"))
     routes = sent.select(F.col("chunk").alias("to_chunk"), F.col("block").alias("to_block")).distinct()
-    copies = data.join(routes, F.col("block") == F.col("to_block"))
+    # A new name for the vectors, as queries and data may come from one table.
+    copies = data.join(routes, F.col("block") == F.col("to_block")).select(
+        "vec_id", F.col("vector").alias("vector"), "part", "to_chunk", "to_block")
     numeric = {"double": np.float64, "bigint": np.int64}[kind]
 
     def local(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:

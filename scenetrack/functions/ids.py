@@ -28,7 +28,7 @@ def time_token_parts(token: Column | str) -> dict[str, Column]:
     second 00-59; anything else is invalid (no day-of-year roll-over).
     """
     token = _col(token)
-    shaped = F.coalesce(token.rlike(r"^[0-9]{7}T[0-9]{6}$"), F.lit(False))
+    shaped = F.coalesce(token.rlike(r"^[0-9]{7}T[0-9]{6}\z"), F.lit(False))
     day = F.when(shaped, F.try_to_date(F.substring(token, 1, 7), "yyyyDDD"))
     hh, mm, ss = _digits(token, 9, 2), _digits(token, 11, 2), _digits(token, 13, 2)
     time_ok = (hh < 24) & (mm < 60) & (ss < 60)

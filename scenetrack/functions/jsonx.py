@@ -27,16 +27,6 @@ def is_object(variant: Column) -> Column:
     return F.try_variant_get(variant, "$", "map<string,variant>").isNotNull()
 
 
-def is_object_text(text: Column) -> Column:
-    """True when the text parses as a JSON object.
-
-    Checks the first non-blank character instead of computing the full
-    schema of a large document.
-    """
-    return F.coalesce(F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull(),
-                      F.lit(False))
-
-
 def field(variant: Column, path: str) -> Column:
     """Sub-variant at ``path``; SQL NULL when absent, a variant null when JSON null."""
     return F.try_variant_get(variant, path, "variant")

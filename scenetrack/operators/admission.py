@@ -8,21 +8,11 @@ from pyspark.sql import functions as F
 from scenetrack.functions.ids import job_name
 from scenetrack.functions.ordered import global_rank
 
-# Up to this many admitted rows the first k are found with a top-k: each task
-# keeps its k best rows and one task merges them, so that task sees k rows per
-# input partition; the result is joined back as a broadcast of at most k keys.
-# Beyond it a distributed rank is used, which never gathers rows in one task.
-TOP_K_LIMIT = 1_000
-
 
 def admit_first(rows: DataFrame, order: list[str], k: int, flag: str = "admitted") -> DataFrame:
     """Flag the first ``k`` rows in ``order`` (a total order) true, the rest false."""
     if k <= 0:
         return rows.withColumn(flag, F.lit(False))
-    if k <= TOP_K_LIMIT:
-        first = rows.select(*order).orderBy(*order).limit(k).withColumn(flag, F.lit(True))
-        out = rows.join(F.broadcast(first), order, "left")
-        return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     ranked = global_rank(rows, [F.col(c) for c in order], name="_rank")
     return ranked.withColumn(flag, F.col("_rank") <= k).drop("_rank")
 

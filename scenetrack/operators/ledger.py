@@ -28,6 +28,8 @@ from scenetrack.functions.ordered import later_minimums
 
 KEY = ["granule_id", "source_granule_id"]
 WRITE_COLUMNS = ["seq", "granule_id", "source_granule_id", "attempt", "state", "job_info"]
+WRITE_SCHEMA = ("seq bigint, granule_id string, source_granule_id string, attempt int, state string, "
+                "job_info string")
 LEDGER_COLUMNS = ["granule_id", "source_granule_id", "state", "attempt", "seq",
                   "logged_state", "job_info"]
 
@@ -113,6 +115,11 @@ def fold_ledger(writes: DataFrame) -> DataFrame:
     return fold(writes.select(*WRITE_COLUMNS)).select(*LEDGER_COLUMNS)
 
 
+def writes_of(writes: DataFrame, requests: DataFrame) -> DataFrame:
+    """The writes of the scene keys named in ``requests``; a key's ledger needs no others."""
+    return writes.join(requests.select(*KEY).distinct(), KEY, "left_semi")
+
+
 def _as_writes(ledger: DataFrame) -> DataFrame:
     return ledger.select("seq", *KEY, "attempt", "state", "logged_state", "job_info")
 
@@ -141,7 +148,7 @@ def merge_ledger(ledger: DataFrame, new_writes: DataFrame,
         in_order = old.join(late, KEY, "left_anti").unionByName(
             new.join(late, KEY, "left_anti"))
         redo = in_order.unionByName(
-            from_log.unionByName(new.join(late, KEY, "left_semi")).dropDuplicates(["seq"]))
+            from_log.unionByName(new.join(late, KEY, "left_semi")).dropDuplicates([*KEY, "seq"]))
     refolded = fold(redo).select(*LEDGER_COLUMNS)
     return untouched.select(*LEDGER_COLUMNS).unionByName(refolded)
 

@@ -53,6 +53,18 @@ def aux_readiness(granules: DataFrame, aux: DataFrame) -> DataFrame:
                          (keys > 0).alias("ready"))
 
 
+def with_readiness(scenes: DataFrame, aux: DataFrame) -> DataFrame:
+    """``scenes`` with ``ready``: whether their acquisition day has auxiliary data.
+
+    Readiness depends on the day alone, so scenes meet one row per calendar
+    day and are never shuffled, however many share a granule.
+    """
+    days = aux_days(aux).select("day_token", F.lit(True).alias("ready"))
+    day = F.date_format("acquisition_date", "yyyyDDD")
+    joined = scenes.join(F.broadcast(days), day == F.col("day_token"), "left").drop("day_token")
+    return joined.withColumn("ready", F.coalesce("ready", F.lit(False)))
+
+
 def aux_coverage(aux: DataFrame) -> DataFrame:
     """Usable and misfiled auxiliary keys per day with valid day-of-year."""
     k = aux_keys(aux)

@@ -10,19 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenetrack.constants import DEAD_LETTER, RETRY, WORK_ITEM_FIELDS
+from scenetrack.constants import (DEAD_LETTER, DEFAULT_JOB_DEFINITION, DEFAULT_QUEUE, RETRY,
+                                  WORK_ITEM_FIELDS)
 from scenetrack.functions import jsonx
 from scenetrack.functions.rows import rows_where
-from scenetrack.functions.ids import job_name
-from scenetrack.operators.admission import environment
+from scenetrack.operators.admission import submission_manifest
 from scenetrack.operators.ingest import Split
 
 
+# The largest attempt number that the ledger's column holds.
+LAST_ATTEMPT = 2**31 - 1
+
+
 def decode_work_items(messages: DataFrame) -> Split:
     """Strictly decode message bodies into work items (attempt unchanged).
 
     Only the four lower-case fields may appear; both IDs must be JSON
-    strings; a missing attempt means 0, a present one must be a JSON integer.
+    strings; a missing attempt means 0, a present one must be a JSON integer
+    that has a successor.
     """
     v = jsonx.parse(F.col("body"))
     m = messages.select("*", v.alias("_v"))
@@ -39,7 +44,8 @@ def decode_work_items(messages: DataFrame) -> Split:
               .when(F.size(extra) > 0, F.concat(F.lit("unknown fields: "), F.array_join(extra, ",")))
               .when(gid.isNull(), F.lit("granule_id missing or not a string"))
               .when(sid.isNull(), F.lit("source_granule_id missing or not a string"))
-              .when(attempt.isNull(), F.lit("attempt is not an integer")))
+              .when(attempt.isNull(), F.lit("attempt is not an integer"))
+              .when(attempt == LAST_ATTEMPT, F.lit("attempt cannot be raised")))
     decoded = m.select("*", gid.alias("granule_id"), sid.alias("source_granule_id"),
                        attempt.alias("attempt"), debug.alias("debug_bucket"),
                        reason.alias("_reason"))
@@ -58,7 +64,8 @@ def next_attempts(messages: DataFrame, queue: str = RETRY) -> Split:
 
 
 def requeue(messages: DataFrame, output_bucket: str, debug_bucket: str | None = None,
-            queue: str = RETRY) -> Split:
+            queue: str = RETRY, job_queue: str = DEFAULT_QUEUE,
+            definition: str = DEFAULT_JOB_DEFINITION) -> Split:
     """Job requests for the next attempt of each usable message.
 
     A non-empty deployment ``debug_bucket`` replaces the output bucket.
@@ -66,12 +73,8 @@ def requeue(messages: DataFrame, output_bucket: str, debug_bucket: str | None =
     """
     n = next_attempts(messages, queue)
     out_bucket = debug_bucket if debug_bucket else output_bucket
-    rows = n.rows.select(
-        "message_id", "granule_id", "source_granule_id", "attempt",
-        job_name("granule_id", "attempt").alias("job_name"),
-        F.lit(out_bucket).alias("output_bucket"),
-        environment(F.col("granule_id"), F.col("attempt"), F.col("debug_bucket"),
-                    F.col("source_granule_id"), F.lit(out_bucket)).alias("environment"))
+    rows = submission_manifest(n.rows, job_queue, definition, out_bucket,
+                               keep=["message_id", "granule_id", "source_granule_id", "attempt"])
     return Split(rows, n.rejects)
 
 

@@ -18,9 +18,9 @@ from scenetrack.functions.ids import granule_parts
 from scenetrack.operators.ingest import Split
 from scenetrack.operators.ledger import KEY, LEDGER_COLUMNS, fold
 
-_RECORD_NAME = r"^attempt=[0-9]+\.json$"
+_RECORD_NAME = r"^attempt=[0-9]+\.json\z"
 _RECORD_KEY = (r"^state=(\w+)/platform=(\w+)/acquisition_date=([0-9-]+)/granule_id=([\w.]+)"
-               r"/source_granule_id=([\w.]+)/attempt=([0-9]+)\.json$")
+               r"/source_granule_id=([\w.]+)/attempt=([0-9]+)\.json\z")
 
 
 def export_ledger(ledger: DataFrame, prefix: str = DEFAULT_LEDGER_PREFIX) -> Split:

@@ -41,10 +41,7 @@ def _manifest(spark: SparkSession, ledger_dir: str, before: int) -> tuple[int, d
 
 def _ledger_of(spark: SparkSession, paths: list[str]) -> DataFrame:
     if not paths:
-        empty = spark.createDataFrame([], ", ".join([
-            "seq bigint", "granule_id string", "source_granule_id string", "attempt int",
-            "state string", "job_info string"]))
-        return lg.fold_ledger(empty)
+        return lg.fold_ledger(spark.createDataFrame([], lg.WRITE_SCHEMA))
     return spark.read.parquet(*paths).select(*lg.LEDGER_COLUMNS)
 
 
@@ -59,18 +56,20 @@ def current_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return _ledger_of(spark, sorted(days.values()))
 
 
-def publish_merge(spark: SparkSession, ledger_dir: str, writes: DataFrame, batch_id: int) -> None:
+def publish_merge(spark: SparkSession, ledger_dir: str, writes: DataFrame, batch_id: int,
+                  log: DataFrame | None = None) -> None:
     """Merge a batch into the ledger and publish version ``batch_id``.
 
     Copy on write by acquisition day: only the days the batch touches are
     read, merged and written; the new manifest points every other day at the
-    folder of the version that last wrote it.
+    folder of the version that last wrote it. ``log`` holds all writes so far;
+    keys whose new writes are not the latest ones are refolded from it.
     """
     _, days = _manifest(spark, ledger_dir, batch_id)
     tagged = writes.withColumn(_PART, _day_part(F.col("granule_id")))
     touched = [r[0] for r in tagged.select(_PART).distinct().collect()]
     old = _ledger_of(spark, sorted(days[d] for d in touched if d in days))
-    merged = lg.merge_ledger(old, tagged.drop(_PART))
+    merged = lg.merge_ledger(old, tagged.drop(_PART), log)
     out = f"{ledger_dir}/v{batch_id:08d}"
     # Rebalance by day: few files per day, and adaptive execution still
     # splits a day that holds a large share of the records.

@@ -51,13 +51,10 @@ def scenes_of(messages: DataFrame, materialize: bool = False) -> tuple[DataFrame
 
 def decide(scenes: DataFrame, aux: DataFrame, free: int) -> DataFrame:
     """Decision per scene row given ``free`` queue slots."""
-    ready = readiness.aux_readiness(scenes.select("granule_id", "acquisition_date"), aux)
-    flagged = scenes.join(ready.select("granule_id", "ready"), "granule_id", "left")
-    ready_rows = flagged.filter(F.col("ready"))
-    admitted = admission.admit_first(ready_rows.select(*ingest.ARRIVAL_ORDER), ingest.ARRIVAL_ORDER,
-                                     free)
-    out = flagged.join(admitted, ingest.ARRIVAL_ORDER, "left")
-    decision = (F.when(~F.coalesce(F.col("ready"), F.lit(False)), F.lit("awaiting"))
+    flagged = readiness.with_readiness(scenes, aux)
+    ranked = admission.admit_first(flagged.filter("ready"), ingest.ARRIVAL_ORDER, free)
+    out = ranked.unionByName(flagged.filter("NOT ready").withColumn("admitted", F.lit(False)))
+    decision = (F.when(~F.col("ready"), F.lit("awaiting"))
                 .when(F.col("admitted"), F.lit("submitted")).otherwise(F.lit("deferred")))
     return out.withColumn("decision", decision).withColumn(
         "job_name", F.when(F.col("decision") == "submitted", job_name("granule_id", "attempt")))
@@ -209,9 +206,8 @@ def admit_ready(spark: SparkSession, root: str, queue: str = DEFAULT_QUEUE,
     scenes = scenes_of(_messages(spark, root))[0]
     free = readiness.free_slots(read_table(spark, root, "job_queues"),
                                 read_table(spark, root, "active_jobs"), queue, threshold)
-    ready = readiness.aux_readiness(scenes, read_table(spark, root, "aux_objects"))
-    rows = scenes.join(ready.filter("ready").select("granule_id"), "granule_id", "left_semi")
-    admitted = admission.admit_first(rows, ingest.ARRIVAL_ORDER, free)
+    ready = readiness.with_readiness(scenes, read_table(spark, root, "aux_objects")).filter("ready")
+    admitted = admission.admit_first(ready, ingest.ARRIVAL_ORDER, free)
     return admitted.select("batch_id", "position", "record_index", "granule_id",
                            "source_granule_id", "admitted")
 
@@ -232,9 +228,7 @@ def duplicate_notifications(spark: SparkSession, root: str) -> DataFrame:
 def ingest_readiness_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals, granules and ready granules per acquisition date."""
     scenes = scenes_of(_messages(spark, root))[0]
-    ready = readiness.aux_readiness(scenes, read_table(spark, root, "aux_objects"))
-    joined = scenes.join(ready.select("granule_id", "ready"), "granule_id", "left")
-    return joined.groupBy("acquisition_date").agg(
+    return readiness.with_readiness(scenes, read_table(spark, root, "aux_objects")).groupBy("acquisition_date").agg(
         F.count(F.lit(1)).alias("arrivals"),
         F.count_distinct("granule_id").alias("granules"),
         F.count_distinct(F.when(F.col("ready"), F.col("granule_id"))).alias("ready_granules"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenetrack.operators import ledger as lg
+from scenetrack.session import new_run_dir
 from scenetrack.sources.tables import read_table
 
 
@@ -35,7 +36,8 @@ def fold_ledger(spark: SparkSession, root: str) -> DataFrame:
 def merge_ledger(spark: SparkSession, root: str, cut: int | None = None) -> DataFrame:
     """Fold the writes up to ``cut``, then merge the later ones into it.
 
-    ``cut`` defaults to the median seq; any cut gives the full fold.
+    ``cut`` defaults to the median seq; any cut gives the full fold. The merged
+    ledger is written as a new version.
     """
     writes = _writes(spark, root)
     if cut is None:
@@ -44,12 +46,16 @@ def merge_ledger(spark: SparkSession, root: str, cut: int | None = None) -> Data
         cut_col = F.lit(cut)
     # The existing ledger is a stored version in practice; materialize it once.
     base = lg.fold_ledger(writes.filter(F.col("seq") <= cut_col)).checkpoint(eager=True)
-    return lg.merge_ledger(base, writes.filter(F.col("seq") > cut_col), log=writes)
+    merged = lg.merge_ledger(base, writes.filter(F.col("seq") > cut_col), log=writes)
+    version = f"{new_run_dir(spark, 'merge_ledger')}/ledger"
+    merged.write.parquet(version)
+    return spark.read.schema(merged.schema).parquet(version)
 
 
 def lookup_attempts(spark: SparkSession, root: str) -> DataFrame:
     """The winning ledger record of each point lookup."""
-    return lg.lookup_attempts(read_table(spark, root, "lookup_requests"), _ledger(spark, root))
+    requests = read_table(spark, root, "lookup_requests")
+    return lg.lookup_attempts(requests, lg.fold_ledger(lg.writes_of(_writes(spark, root), requests)))
 
 
 def list_attempts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

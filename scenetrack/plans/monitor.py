@@ -162,8 +162,9 @@ def event_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_job_details(spark: SparkSession, root: str) -> DataFrame:
     """Job details stored with each point lookup's winning ledger record."""
-    found = lg.lookup_attempts(read_table(spark, root, "lookup_requests"),
-                               lg.fold_ledger(read_table(spark, root, "ledger_writes")))
+    requests = read_table(spark, root, "lookup_requests")
+    writes = lg.writes_of(read_table(spark, root, "ledger_writes"), requests)
+    found = lg.lookup_attempts(requests, lg.fold_ledger(writes))
     d = jobs.job_details_of(F.col("job_info"))
     outcome = (F.when(~F.col("found"), F.lit("not_found"))
                .when(~d["present"], F.lit("no_detail")).otherwise(F.lit("detail")))

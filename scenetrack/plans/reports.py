@@ -67,15 +67,6 @@ def snapshot_inventory(spark: SparkSession, root: str, label: str | None = None)
     return write_partitioned(spark, "listing", listing, "dt")
 
 
-def write_listing(listing: DataFrame, path: str) -> None:
-    """Store a listing as a new version partitioned by ``dt``.
-
-    Old labels are left out of the new version rather than deleted, so a
-    failed write never loses the previous version.
-    """
-    listing.write.mode("errorifexists").partitionBy("dt").parquet(path)
-
-
 # Live ledger objects of the newest listing, parsed from their keys.
 PROCESSING_EVENTS_SQL = r"""
 WITH snap AS (

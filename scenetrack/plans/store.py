@@ -31,7 +31,9 @@ def publish(ledger: DataFrame, path: str, prefix: str = DEFAULT_LEDGER_PREFIX) -
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/ledger").select(*lg.LEDGER_COLUMNS)
+    """A published ledger; the schema is given because an empty ledger has no partitions to infer it from."""
+    schema = lg.fold_ledger(spark.createDataFrame([], lg.WRITE_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(f"{path}/ledger").select(*lg.LEDGER_COLUMNS)
 
 
 def export_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +92,7 @@ def replay_batches(writes: DataFrame, state_dir: str, batches: int = 10) -> Data
             .coalesce(1).write.mode("overwrite").parquet(bounds_path)
     cuts = [r.bound for r in spark.read.parquet(bounds_path).orderBy("i").collect()]
     edges = [None, *cuts, None]
-    for i in range(versions.latest_version(spark, ledger_dir) + 1, batches):
+    for i in range(versions.latest_version(spark, ledger_dir) + 1, len(edges) - 1):
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)
         if lo is not None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -38,8 +40,10 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+    if not value:  # the warehouse is shared by all executors too
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        value = f"{warehouse}/_scenetrack_checkpoints"
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
@@ -60,6 +64,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def modified_at(spark: SparkSession, path: str) -> dt.datetime:
+    """When ``path`` was last changed, in UTC without a zone."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    millis = fs.getFileStatus(hpath).getModificationTime()
+    return dt.datetime.fromtimestamp(millis / 1000, dt.timezone.utc).replace(tzinfo=None)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when it is missing)."""
     if not path_exists(spark, path):

@@ -27,11 +27,16 @@ from scenetrack.operators import ledger as lg
 from scenetrack.operators import readiness, retry
 from scenetrack.plans import ingest as ingest_plans
 from scenetrack.plans import monitor as monitor_plans
+from scenetrack.plans.retry import REQUEUE_COLUMNS
 from scenetrack.operators.versions import current_ledger, publish_merge
-from scenetrack.session import new_run_dir, path_exists
+from scenetrack.session import modified_at, new_run_dir, path_exists
 from scenetrack.sources.tables import SCHEMAS
 
 
+# More free slots than any table has rows.
+UNLIMITED = 1 << 62
+
+
 def source(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
            pattern: str | None = None) -> DataFrame:
     """Streaming read of ``table``'s Parquet files landing in ``folder``."""
@@ -93,7 +98,11 @@ def stream_ledger(spark: SparkSession, folder: str, state_dir: str,
                   files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
     """Merge each micro-batch of ledger writes into the ledger and publish it."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_merge(spark, f"{state_dir}/ledger", batch.select(*lg.WRITE_COLUMNS), batch_id)
+        # Kept once: the merge reads the batch several times, and late writes need the log.
+        _write_batch(batch.select(*lg.WRITE_COLUMNS), f"{state_dir}/log", batch_id)
+        log = _batches(spark, f"{state_dir}/log", batch_id + 1, lg.WRITE_SCHEMA)
+        writes = spark.read.parquet(f"{state_dir}/log/batch={batch_id}")
+        publish_merge(spark, f"{state_dir}/ledger", writes, batch_id, log)
     run(source(spark, folder, "ledger_writes", files_per_batch, pattern), handle, state_dir)
     return current_ledger(spark, f"{state_dir}/ledger")
 
@@ -116,7 +125,7 @@ def stream_state_summary(spark: SparkSession, folder: str, state_dir: str,
         seen = _batches(spark, seen_path, batch_id,
                         "state string, acquisition_date date, granule_id string")
         fresh = rows.select("state", "acquisition_date", "granule_id").distinct().join(
-            seen, ["state", "acquisition_date", "granule_id"], "left_anti")
+            seen, ["state", "granule_id"], "left_anti")  # a granule has one date, or none
         _write_batch(fresh, seen_path, batch_id)
         new = spark.read.parquet(f"{seen_path}/batch={batch_id}")
         writes = rows.groupBy("state", "acquisition_date").agg(F.count(F.lit(1)).alias("writes"))
@@ -198,7 +207,7 @@ def stream_requeue(spark: SparkSession, folder: str, state_dir: str,
     stream = source(spark, folder, "retry_messages", files_per_batch, pattern).filter(
         F.col("queue") == RETRY)
     run(stream, handle, state_dir)
-    return spark.read.parquet(f"{state_dir}/submissions").drop("batch")
+    return spark.read.parquet(f"{state_dir}/submissions").select(*REQUEUE_COLUMNS)
 
 
 # Monitor.
@@ -236,11 +245,13 @@ def stream_ingest(spark: SparkSession, folder: str, state_dir: str, aux_path: st
     """Ingest each micro-batch of queue batches.
 
     The auxiliary catalog and, when given, the queue and job listings are
-    re-read every batch. Submissions made by earlier batches that the job
-    listing does not show yet count against capacity. Without listings the
-    capacity never binds.
+    re-read every batch. Submissions made after the newest job listing count
+    against capacity as well; older ones are either listed or finished. Without
+    listings the capacity never binds. Scenes beyond it are decided again in the
+    next batch, ahead of its own. Returns each arrival's latest decision.
     """
     writes_path, subs_path = f"{state_dir}/writes", f"{state_dir}/submissions"
+    waiting_path = f"{state_dir}/deferred"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         aux = spark.read.schema(SCHEMAS["aux_objects"]).parquet(aux_path)
@@ -250,24 +261,31 @@ def stream_ingest(spark: SparkSession, folder: str, state_dir: str, aux_path: st
         if queues_path and jobs_path:
             queues = spark.read.schema(SCHEMAS["job_queues"]).parquet(queues_path)
             jobs = spark.read.schema(SCHEMAS["active_jobs"]).parquet(jobs_path)
-            listed = jobs.select("job_name")
-            pending = (_batches(spark, subs_path, batch_id, "job_name string").select("job_name")
-                       .join(listed, "job_name", "left_anti").count())
+            listed_at = jobs.select(F.max("listed_at")).first()[0] or modified_at(spark, jobs_path)
+            pending = (_batches(spark, subs_path, batch_id, "job_name string, submitted_at timestamp_ntz")
+                       .filter(F.col("submitted_at") > F.lit(listed_at))
+                       .join(jobs.select("job_name"), "job_name", "left_anti").count())
             free = max(readiness.free_slots(queues, jobs, queue, threshold) - pending, 0)
         else:
-            free = threshold
+            free = UNLIMITED
         scenes, rejects = ingest_plans.scenes_of(messages)
-        decided = ingest_plans.decide(scenes, aux, free)
-        _write_batch(decided.select(*ingest_plans.DECISION_COLUMNS), f"{state_dir}/decisions",
-                     batch_id)
+        if path_exists(spark, f"{waiting_path}/batch={batch_id - 1}"):
+            scenes = scenes.unionByName(spark.read.parquet(f"{waiting_path}/batch={batch_id - 1}"))
+        # Decided once; every output is taken from the stored rows.
+        _write_batch(ingest_plans.decide(scenes, aux, free), f"{state_dir}/decisions", batch_id)
+        decided = spark.read.parquet(f"{state_dir}/decisions/batch={batch_id}")
+        _write_batch(decided.filter("decision = 'deferred'").select(*scenes.columns), waiting_path, batch_id)
         plan = ingest_plans.plan_from_decisions(decided, rejects, queue, DEFAULT_JOB_DEFINITION,
                                                 DEFAULT_OUTPUT_BUCKET, int(base))
-        _write_batch(plan.submissions, subs_path, batch_id)
+        _write_batch(plan.submissions.withColumn("submitted_at", F.localtimestamp()), subs_path, batch_id)
         _write_batch(plan.writes, writes_path, batch_id)
         _write_batch(plan.rejects, f"{state_dir}/rejects", batch_id)
 
     run(source(spark, folder, "queue_batches", files_per_batch, pattern), handle, state_dir)
-    return spark.read.parquet(f"{state_dir}/decisions").select(*ingest_plans.DECISION_COLUMNS)
+    decisions = spark.read.parquet(f"{state_dir}/decisions")
+    latest = decisions.groupBy("batch_id", "position", "record_index").agg(
+        F.max_by(F.struct(*ingest_plans.DECISION_COLUMNS), "batch").alias("latest"))
+    return latest.select("latest.*")
 
 
 # Entry points: stream the table files of ``root`` as they are.
@@ -309,7 +327,7 @@ def stream_monitor_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_ingest_uncapped_job(spark: SparkSession, root: str) -> DataFrame:
     """Continuous ingest where capacity never binds."""
     return stream_ingest(spark, root, new_run_dir(spark, "stream_ingest_uncapped"),
-                         aux_path=f"{root}/{_table('aux_objects')}", threshold=1 << 62,
+                         aux_path=f"{root}/{_table('aux_objects')}", threshold=UNLIMITED,
                          pattern=_table("queue_batches"))
 
 

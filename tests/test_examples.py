@@ -8,8 +8,8 @@ import json
 from scenetrack.operators import admission, ingest, jobs, readiness, retry
 from scenetrack.plans import ingest as ingest_plans
 
-SCENE = "S2A_MSIL1C_20230817T154921_N0509_R011_T18TYN_20230817T204510"
-GRANULE = "HLS.S30.T18TYN.2023229T154921.v2.0"
+SCENE = "S2B_MSIL1C_20240402T031547_N0510_R118_T49QGD_20240402T054233"
+GRANULE = "HLS.S30.T49QGD.2024093T031547.v2.0"
 
 
 def _notification(keys, event="ObjectCreated:Put"):
@@ -28,7 +28,7 @@ def _batches(spark, bodies):
 
 
 def test_scene_names_give_the_standard_granule(spark):
-    bodies = [_notification([f"input/{SCENE}.zip"]), _notification([f"data/2023/08/17/{SCENE}.zip"]),
+    bodies = [_notification([f"input/{SCENE}.zip"]), _notification([f"in/tiles/49/{SCENE}.zip"]),
               _notification([f"x/{SCENE}.SAFE.zip"])]
     scenes, rejects = ingest_plans.scenes_of(ingest.queue_messages(_batches(spark, bodies)))
     got = sorted((r.source_granule_id, r.granule_id) for r in scenes.collect())
@@ -37,10 +37,10 @@ def test_scene_names_give_the_standard_granule(spark):
 
 
 def test_bad_names_and_bodies_are_rejected(spark):
-    bodies = [_notification(["a/b_c_d.zip"]), _notification([f"a/{SCENE.replace('20230817T', '20230230T', 1)}.zip"]),
+    bodies = [_notification(["a/b_c_d.zip"]), _notification([f"a/{SCENE.replace('20240402T', '20240230T', 1)}.zip"]),
               "{not json", json.dumps({"Message": "{\"Records\": 5}"}), _notification([], "x"),
               _notification(["a/deleted.zip"], "ObjectRemoved:Delete"),
-              _notification([f"a/{SCENE.replace('20230817T', '2023366T0', 1)}.zip"])]
+              _notification([f"a/{SCENE.replace('20240402T', '2024366T0', 1)}.zip"])]
     scenes, rejects = ingest_plans.scenes_of(ingest.queue_messages(_batches(spark, bodies)))
     assert scenes.count() == 0
     assert sorted(r.reason for r in rejects.collect()) == [
@@ -57,48 +57,48 @@ def test_one_two_and_zero_records(spark):
 
 
 def test_readiness_needs_the_day_under_its_own_year(spark):
-    aux = spark.createDataFrame([("lasrc_aux/LADS/2023/VJ104ANC.A2023229",),
-                                 ("lasrc_aux/LADS/2023/VNP04ANC.A2023229.002.x.nc",),
-                                 ("lasrc_aux/LADS/2024/VJ104ANC.A2023230.001.x.nc",),
-                                 ("lasrc_aux/LADS/2023/MOD09CMA.A2023231.001.x.nc",)], "key string")
+    aux = spark.createDataFrame([("lasrc_aux/LADS/2024/VJ104ANC.A2024093",),
+                                 ("lasrc_aux/LADS/2024/VNP04ANC.A2024093.002.x.nc",),
+                                 ("lasrc_aux/LADS/2025/VJ104ANC.A2024094.001.x.nc",),
+                                 ("lasrc_aux/LADS/2024/MOD09CMA.A2024095.001.x.nc",)], "key string")
     granules = spark.createDataFrame(
-        [("g229", "2023-08-17"), ("g230", "2023-08-18"), ("g231", "2023-08-19"),
-         ("g2024", "2024-08-16")], "granule_id string, acquisition_date string"
+        [("d93", "2024-04-02"), ("d94", "2024-04-03"), ("d95", "2024-04-04"),
+         ("g2025", "2025-04-03")], "granule_id string, acquisition_date string"
     ).selectExpr("granule_id", "CAST(acquisition_date AS DATE) AS acquisition_date")
     got = {r.granule_id: (r.aux_keys, r.ready) for r in readiness.aux_readiness(granules, aux).collect()}
-    assert got == {"g229": (2, True), "g230": (0, False), "g231": (0, False), "g2024": (0, False)}
+    assert got == {"d93": (2, True), "d94": (0, False), "d95": (0, False), "g2025": (0, False)}
 
 
 def test_capacity_is_strict(spark):
     queues = spark.createDataFrame([("q",), ("idle",)], "queue_name string")
-    jobs_df = spark.createDataFrame([("q", "SUBMITTED")] * 10 + [("q", "RUNNING")] * 5
+    jobs_df = spark.createDataFrame([("q", "SUBMITTED")] * 7 + [("q", "RUNNING")] * 4
                                     + [("q", "SUCCEEDED")], "job_queue string, status string")
-    below = {r.queue_name: r.below for r in readiness.queue_capacity(queues, jobs_df, 200).collect()}
+    below = {r.queue_name: r.below for r in readiness.queue_capacity(queues, jobs_df, 90).collect()}
     assert below == {"q": True, "idle": True}
     got = {r.queue_name: (r.active_count, r.below)
-           for r in readiness.queue_capacity(queues, jobs_df, 15).collect()}
-    assert got == {"q": (15, False), "idle": (0, True)}
+           for r in readiness.queue_capacity(queues, jobs_df, 11).collect()}
+    assert got == {"q": (11, False), "idle": (0, True)}
     assert readiness.free_slots(queues, jobs_df, "q", 5) == 0
 
 
 def test_admission_keeps_arrival_order(spark):
     rows = spark.createDataFrame([(i, 10 - i) for i in range(10)], "id int, t int")
     got = {r.id: r.admitted for r in admission.admit_first(rows, ["t", "id"], 3).collect()}
-    assert [i for i, a in got.items() if a] == [7, 8, 9]
+    assert {i for i, a in got.items() if a} == {7, 8, 9}
 
 
 def test_job_environment_round_trip(spark):
-    items = spark.createDataFrame([("foo", "bar", 42, None), ("foo", "bar", 42, "dbg"),
-                                   ("foo", "", 0, "")],
+    items = spark.createDataFrame([("tile-a", "scene-a", 7, None), ("tile-a", "scene-a", 7, "dbg"),
+                                   ("tile-a", "", 0, "")],
                                   "granule_id string, source_granule_id string, attempt int, debug_bucket string")
     got = [(r.job_name, [(e.name, e.value) for e in r.environment])
            for r in admission.submission_manifest(items, "q", "d", "out").collect()]
     assert got == [
-        ("foo_42", [("OUTPUT_BUCKET", "out"), ("GRANULE_ID", "foo"), ("ATTEMPT", "42"),
-                    ("SOURCE_GRANULE_ID", "bar")]),
-        ("foo_42", [("OUTPUT_BUCKET", "out"), ("GRANULE_ID", "foo"), ("ATTEMPT", "42"),
-                    ("DEBUG_BUCKET", "dbg"), ("SOURCE_GRANULE_ID", "bar")]),
-        ("foo_0", [("OUTPUT_BUCKET", "out"), ("GRANULE_ID", "foo"), ("ATTEMPT", "0")])]
+        ("tile-a_7", [("OUTPUT_BUCKET", "out"), ("GRANULE_ID", "tile-a"), ("ATTEMPT", "7"),
+                    ("SOURCE_GRANULE_ID", "scene-a")]),
+        ("tile-a_7", [("OUTPUT_BUCKET", "out"), ("GRANULE_ID", "tile-a"), ("ATTEMPT", "7"),
+                    ("DEBUG_BUCKET", "dbg"), ("SOURCE_GRANULE_ID", "scene-a")]),
+        ("tile-a_0", [("OUTPUT_BUCKET", "out"), ("GRANULE_ID", "tile-a"), ("ATTEMPT", "0")])]
 
 
 def test_requeue_raises_attempts_and_rejects_bad_bodies(spark):

@@ -8,8 +8,8 @@ import json
 from scenetrack.operators import ingest
 from scenetrack.plans import ingest as plans
 
-SCENE = "S2A_MSIL1C_20230817T154921_N0509_R011_T18TYN_20230817T204510"
-OTHER = "S2B_MSIL1C_20230818T101010_N0509_R011_T18TYN_20230818T204510"
+SCENE = "S2B_MSIL1C_20240402T031547_N0510_R118_T49QGD_20240402T054233"
+OTHER = "S2A_MSIL1C_20240403T022801_N0510_R046_T51RTN_20240403T041926"
 MSG = "message_id string"
 
 
@@ -32,7 +32,7 @@ def _batches(spark, batches):
 
 
 def _tables(spark, active=0):
-    aux = spark.createDataFrame([("lasrc_aux/LADS/2023/VJ104ANC.A2023229.001.x.nc",)], "key string")
+    aux = spark.createDataFrame([("lasrc_aux/LADS/2024/VJ104ANC.A2024093.001.x.nc",)], "key string")
     queues = spark.createDataFrame([("scene-mask-queue",)], "queue_name string")
     jobs = spark.createDataFrame([("scene-mask-queue", "RUNNING", f"j{i}") for i in range(active)],
                                  "job_queue string, status string, job_name string")

@@ -14,8 +14,8 @@ from scenetrack.plans import store as plans
 from scenetrack.sources.tables import read_table
 
 SCHEMA = "seq bigint, granule_id string, source_granule_id string, attempt int, state string, job_info string"
-G = "HLS.S30.T18TYN.2023229T154921.v2.0"
-S = "S2A_MSIL1C_20230817T154921_N0509_R011_T18TYN_20230817T204510"
+G = "HLS.S30.T49QGD.2024093T031547.v2.0"
+S = "S2B_MSIL1C_20240402T031547_N0510_R118_T49QGD_20240402T054233"
 
 
 def _canon(text):
@@ -42,17 +42,17 @@ def test_key_layout_for_each_state(spark):
     for state in ["SUCCESS", "FAILURE_RETRYABLE", "FAILURE_NONRETRYABLE", "AWAITING", "SUBMITTED"]:
         ledger = lg.fold_ledger(spark.createDataFrame([(1, G, S, 0, state, None)], SCHEMA))
         key = store.export_ledger(ledger, "logs/").rows.first().key
-        assert key == (f"logs/state={state.lower()}/platform=S30/acquisition_date=2023-08-17"
+        assert key == (f"logs/state={state.lower()}/platform=S30/acquisition_date=2024-04-02"
                        f"/granule_id={G}/source_granule_id={S}/attempt=0.json")
 
 
 def test_import_skips_other_names_and_rejects_bad_keys(spark):
     # made-up store objects for the test
     body = f'{{"granule_id": "{G}", "source_granule_id": "{S}", "attempt": 0, "state": "SUCCESS", "job_info": null}}'
-    good = f"logs/state=success/platform=S30/acquisition_date=2023-08-17/granule_id={G}/source_granule_id={S}/attempt="
+    good = f"logs/state=success/platform=S30/acquisition_date=2024-04-02/granule_id={G}/source_granule_id={S}/attempt="
     objects = spark.createDataFrame([
-        (good + "0.json", body), (good + "10.json", body), (good + "json", body),
-        (good + "42.log", body), (good.replace("success", "lost") + "1.json", body),
+        (good + "0.json", body), (good + "10.json", body), (good + "last.json", body),
+        (good + "7.txt", body), (good.replace("success", "lost") + "1.json", body),
         (good + "2.json", "{truncated"),
     ], "key string, body string").selectExpr("*", "current_timestamp() AS last_modified")
     out = store.import_ledger(objects)

@@ -82,7 +82,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cent
         return pd.Series(found)
 
     asked = usable(queries).where(F.size("vector") == width).dropDuplicates(["vec_id"])
-    chunks = max(1, -(-asked.count() // QUERY_ROWS))
+    number = asked.count()
+    chunks = max(1, -(-number // QUERY_ROWS))
+    asked = asked.repartition(max(1, -(-number // 64)), "vec_id")  # walks through cells are long for small rows
     asked = asked.select(F.col("vec_id").alias("query_id"), "vector", wanted("vector").alias("wanted"),
                          F.pmod(F.xxhash64(F.lit(11), "vec_id"), F.lit(chunks)).cast("int").alias("chunk"))
     data = data.withColumn("block", dealt("part", "vec_id", first, span))

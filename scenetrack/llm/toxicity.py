@@ -1,8 +1,8 @@
 """Toxic passages by maximum-scoring segments, and a calibrated score per document.
 
 Words count by their beginnings of several lengths, so inflected and coined forms share evidence;
-the strongest counts. A word scores its log-odds between toxic and clean documents, less a charge
-that every word pays, so that scores fall outside toxic passages. Maximal segments of this sum are the passages. In clean
+the strongest counts. A word scores its log-odds between the words of toxic and of clean documents,
+less a small charge that every word pays, so that scores fall outside toxic passages. Maximal segments of this sum are the passages. In clean
 text the best segment of n words follows an extreme-value law, which makes documents of all
 lengths comparable.
 """
@@ -34,7 +34,7 @@ class ToxicityModel:
 
     stems: np.ndarray  # sorted
     odds: np.ndarray
-    charge: float = 0.5
+    charge: float = 0.02  # a toxic word makes up for some 150 others, since toxic words lie scattered
     decay: float = 1.0  # in clean text, segments above a score get rarer at this rate,
     rate: float = 1e-3  # and so many begin per word
     slope: float = 1.0  # of the logistic curve from surprise to probability
@@ -96,9 +96,19 @@ def passages(texts: list[str | None], model: ToxicityModel) -> tuple[np.ndarray,
     return size, [segments(m, model.charge) for m in marked]
 
 
+def stem_counts(prefixes: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Number of different words, their stems, and how many of the words have each stem."""
+    _, first = np.unique(prefixes[:, -1], return_index=True)
+    stems = np.sort(prefixes[first], axis=1)
+    new = np.ones(stems.shape, dtype=bool)
+    new[:, 1:] = stems[:, 1:] != stems[:, :-1]  # a short word is its own beginning at several lengths
+    return len(first), *np.unique(stems[new], return_counts=True)
+
+
 def different(labelled: DataFrame) -> DataFrame:
-    """``fold``, ``label`` and ``stems`` of a bounded table of ``fold``, ``text`` and ``label``, near copies once.
+    """``fold``, ``label``, ``words`` and ``stems`` of a bounded table of ``fold``, ``text`` and ``label``, near copies once.
 
+    ``words`` is the number of different words, and ``stems`` tells how many of them begin with each stem.
     Copies share their smallest hash of three words in a row. Counted each, a group of copies would
     make its own words look toxic or clean.
     """
@@ -111,26 +121,28 @@ def different(labelled: DataFrame) -> DataFrame:
                     letters = words.kind == WORD
                     h = words.hash[letters]
                     three = mixed(h[:-2] + np.uint64(3) * h[1:-1] + np.uint64(5) * h[2:]) if len(h) > 2 else h
+                    size, stem, times = stem_counts(words.prefixes[letters])
                     yield pd.DataFrame({"fold": [fold], "label": [label], "mark": [int(three.min(initial=np.uint64(2 ** 64 - 1)) >> np.uint64(1))],
-                                        "stems": [np.unique(words.prefixes[letters]).astype(np.int64)]})
+                                        "words": [size], "stem": [stem.astype(np.int64)], "times": [times]})
 
-    read_rows = labelled.select("fold", "text", "label").mapInPandas(read, "fold int, label int, mark bigint, stems array<bigint>")
+    read_rows = labelled.select("fold", "text", "label").mapInPandas(
+        read, "fold int, label int, mark bigint, words bigint, stem array<bigint>, times array<bigint>")
+    read_rows = read_rows.withColumn("stems", F.arrays_zip("stem", "times")).drop("stem", "times")
     return read_rows.dropDuplicates(["fold", "label", "mark"])
 
 
 def word_odds(stems: np.ndarray, counts: np.ndarray, sizes: np.ndarray, prior: float = 4.0, least: float = 2.5) -> ToxicityModel:
     """The stems that point to toxic documents, with their log-odds from ``least`` on.
 
-    ``counts`` has the clean and the toxic documents with each stem, ``sizes`` those of the corpus. A
-    Dirichlet prior adds ``prior`` documents to every stem, shared between clean and toxic as all
-    documents are, so a rare word stays near zero whatever its few documents are.
+    ``counts`` has the words with each stem in clean and in toxic documents, ``sizes`` all words of
+    both. Words count once per document. A Dirichlet prior adds ``prior`` words to every stem, shared
+    between clean and toxic as all words are, so a rare stem stays near zero whatever its few words are.
     """
     if not sizes.all():
         return ToxicityModel(stems[:0], np.zeros(0))
     clean, toxic = ((counts + prior * sizes / sizes.sum()) / sizes).T
     odds = np.log(toxic / clean)
-    kept_stems = (odds >= least) & (counts[:, 1] >= 3)
-    return ToxicityModel(stems[kept_stems], odds[kept_stems])
+    return ToxicityModel(stems[odds >= least], odds[odds >= least])
 
 
 def logistic(x: np.ndarray, label: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
@@ -159,10 +171,11 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     rows = kept(labelled.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")))
     documents = kept(different(rows))
     sizes = np.zeros((FOLDS, 2))
-    for r in documents.groupBy("fold", "label").count().collect():
-        sizes[r["fold"], r["label"]] = r["count"]
-    cells = [F.count_if((F.col("fold") == f) & (F.col("label") == y)).alias(f"n{f}_{y}") for f in range(FOLDS) for y in (0, 1)]
-    counted = documents.select("fold", "label", F.explode("stems").alias("stem")).groupBy("stem").agg(*cells, F.sum("label").alias("toxic"))
+    for r in documents.groupBy("fold", "label").agg(F.sum("words").alias("words")).collect():
+        sizes[r["fold"], r["label"]] = r["words"]
+    cells = [F.sum(F.when((F.col("fold") == f) & (F.col("label") == y), F.col("times")).otherwise(0)).alias(f"n{f}_{y}")
+             for f in range(FOLDS) for y in (0, 1)]
+    counted = documents.select("fold", "label", F.inline("stems")).groupBy("stem").agg(*cells, F.sum("label").alias("toxic"))
     counted = counted.where("toxic >= 3").drop("toxic").toPandas().sort_values("stem", key=lambda c: c.astype("uint64"))
     stems = counted["stem"].to_numpy().astype(np.uint64)
     counts = counted.iloc[:, 1:].to_numpy(dtype=float).reshape(-1, FOLDS, 2)

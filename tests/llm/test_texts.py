@@ -54,6 +54,20 @@ def test_toxic_passages_are_found_in_unseen_texts(spark):
     assert all(p.first in (40, 41) and p.last in (40, 41) for r in got for p in r.passages)
 
 
+def test_scattered_toxic_words_with_a_common_stem_count_together(spark):
+    """Each word is new and stands alone; clean texts hold one of them now and then."""
+    def text(seed, toxic):
+        rng, words = random.Random(seed), _words(seed, 150)
+        for at in rng.sample(range(150), toxic):
+            words[at] = "zzvile" + "".join(rng.choices("abcdefghij", k=3))
+        return " ".join(words)
+
+    rows = [(text(i, int(i % 5 == 0)), 0) for i in range(400)] + [(text(i, 4), 1) for i in range(1000, 1060)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    docs = _docs(spark, [(i, text(5000 + i, 4 if i < 10 else i % 2)) for i in range(40)])
+    assert all((r.score >= 0.7) == (r.doc_id < 10) for r in toxicity.score_toxicity(docs, model).collect())
+
+
 def test_segments_equal_a_search_over_all_of_them():
     rng = random.Random(3)
     for _ in range(200):

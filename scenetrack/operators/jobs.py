@@ -72,16 +72,21 @@ READ_COLUMNS = ["event_id", "detail_type", "source", "event_time", "received_at"
                 "job_name", "job_queue", "job_definition", "status", "status_reason", "job_info"]
 
 
+EVENT_COLUMNS = ["event_id", "detail_type", "source", "time", "received_at", "detail"]
+
+
+def first_arrival() -> Column:
+    """Of several deliveries of an event the earliest, then the one with the smallest detail text."""
+    return F.min_by(F.struct(*EVENT_COLUMNS), F.struct("received_at", "detail"))
+
+
 def dedupe_job_events(events: DataFrame) -> DataFrame:
     """One row per event_id: earliest received_at, then smallest detail text.
 
     A single aggregation with map-side partial results, so many copies of one
     event never meet in one task.
     """
-    cols = ["event_id", "detail_type", "source", "time", "received_at", "detail"]
-    won = events.groupBy("event_id").agg(F.min_by(
-        F.struct(*cols), F.struct("received_at", "detail")).alias("_w"))
-    return won.select(*[F.col(f"_w.{c}").alias(c) for c in cols])
+    return events.groupBy("event_id").agg(first_arrival().alias("_w")).select("_w.*")
 
 
 def terminal_job_events(read: DataFrame, queue_arn: str = DEFAULT_QUEUE_ARN,

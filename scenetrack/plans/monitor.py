@@ -51,12 +51,12 @@ def classified_items(events: DataFrame, queue_arn: str = DEFAULT_QUEUE_ARN,
 
 def monitor_jobs(events: DataFrame, queue_arn: str = DEFAULT_QUEUE_ARN,
                  definition: str = DEFAULT_JOB_DEFINITION, seq_base: int = 0) -> MonitorRun:
-    """Outcomes, ledger writes (seq in received_at then event_id order), routes, rejects."""
+    """Outcomes, ledger writes (seq in order of received_at, event_id, job_info), routes, rejects."""
     items, rejects = classified_items(events, queue_arn, definition)
     # Outcomes, writes and routes all derive from the decoded items: decode once.
     items = items.drop("_d").checkpoint(eager=True)
     outcomes = items.select(*MONITOR_COLUMNS)
-    ranked = global_rank(outcomes, [F.col("received_at"), F.col("event_id")], name="_n")
+    ranked = global_rank(outcomes, [F.col("received_at"), F.col("event_id"), F.col("job_info")], name="_n")
     writes = ranked.select(
         (F.lit(seq_base) + F.col("_n")).alias("seq"), "granule_id", "source_granule_id",
         "attempt", "state", "job_info", F.col("received_at").alias("written_at"),

@@ -16,16 +16,16 @@ from scenetrack.sources.tables import SCHEMAS
 _DATA_SCHEMA = T.StructType([f for f in SCHEMAS["log_inventory"].fields if f.name != "dt"])
 
 
-def manifest_entries(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
-    """One row per listed data file: (dt, path), from labels ``>= start``."""
-    text = spark.read.text(f"{root.rstrip('/')}/dt=*/*manifest*")
+def manifest_entries(spark: SparkSession, root: str, start: str | None = None, names: str = "*manifest*") -> DataFrame:
+    """One row per data file that a manifest (a file named like ``names``) lists: (dt, path), from labels ``>= start``."""
+    text = spark.read.text(f"{root.rstrip('/')}/dt=*/{names}")
     entries = text.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"dt=([^/]+)/", 1).alias("dt"),
         F.trim("value").alias("path")).filter(F.col("path") != "")
     return entries if start is None else entries.filter(F.col("dt") >= start)
 
 
-def read_inventory_manifests(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
+def read_inventory_manifests(spark: SparkSession, root: str, start: str | None = None, names: str = "*manifest*") -> DataFrame:
     """Listing rows of every data file named by a manifest, with its label.
 
     The file paths (metadata, one short string per file) are gathered on the
@@ -33,7 +33,7 @@ def read_inventory_manifests(spark: SparkSession, root: str, start: str | None =
     are read by the executors and tagged with their label by a join on the
     file path against the per-file manifest table.
     """
-    entries = manifest_entries(spark, root, start)
+    entries = manifest_entries(spark, root, start, names)
     paths = sorted({r.path for r in entries.select("path").distinct().collect()})
     if not paths:
         return spark.createDataFrame([], SCHEMAS["log_inventory"])

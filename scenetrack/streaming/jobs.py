@@ -14,15 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from scenetrack.constants import (DEFAULT_JOB_DEFINITION, DEFAULT_OUTPUT_BUCKET, DEFAULT_QUEUE,
                                   DEFAULT_THRESHOLD, RETRY)
 from scenetrack.functions.ids import granule_acquisition_date
+from scenetrack.operators import jobs as job_events
 from scenetrack.operators import ledger as lg
 from scenetrack.operators import readiness, retry
 from scenetrack.plans import ingest as ingest_plans
@@ -49,13 +47,13 @@ def source(spark: SparkSession, folder: str, table: str, files_per_batch: int |
 
 
 def run(stream: DataFrame, handle: Callable[[DataFrame, int], None], state_dir: str,
-        available_now: bool = True, processing_time: str | None = None):
+        available_now: bool = True, processing_time: str | None = None, output_mode: str = "append"):
     """Start the stream with its checkpoint below ``state_dir``.
 
     With ``available_now`` the call returns once everything present has
     been handled; otherwise it returns the running query.
     """
-    writer = (stream.writeStream.foreachBatch(_once(stream.sparkSession, state_dir, handle))
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(_once(stream.sparkSession, state_dir, handle))
               .option("checkpointLocation", f"{state_dir}/_checkpoint"))
     if available_now:
         q = writer.trigger(availableNow=True).start()
@@ -154,43 +152,24 @@ def summary_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # Redelivered job events.
 
-_DEDUPE_SCHEMA = T.StructType([
-    T.StructField("event_id", T.StringType()), T.StructField("detail_type", T.StringType()),
-    T.StructField("source", T.StringType()), T.StructField("time", T.StringType()),
-    T.StructField("received_at", T.TimestampNTZType()), T.StructField("detail", T.StringType()),
-])
-
-
-def _first_arrival(key, frames, state):
-    """Emit the first arrival of an event id once; later copies are dropped."""
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.sort_values(["received_at", "detail"], kind="mergesort", na_position="last")
-    state.update((True,))
-    yield pdf.head(1)
-
-
 def stream_dedupe_job_events(spark: SparkSession, folder: str, state_dir: str,
                              files_per_batch: int | None = None,
                              pattern: str | None = None) -> DataFrame:
     """Pass on the first arrival of each event id; seen ids live in checkpointed state.
 
-    The state holds one flag per event id and is kept by Spark's state store
-    in the checkpoint; no time limit applies.
+    The state keeps each id's first row with the times of the first and the
+    last micro-batch that had the id; they are equal only when the id is new.
+    No time limit applies.
     """
-    events = source(spark, folder, "job_events", files_per_batch, pattern).select(
-        *[f.name for f in _DEDUPE_SCHEMA.fields])
-    firsts = events.groupBy("event_id").applyInPandasWithState(
-        _first_arrival, _DEDUPE_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    fields = [f for f in SCHEMAS["job_events"].fields if f.name in job_events.EVENT_COLUMNS]
+    events = source(spark, folder, "job_events", files_per_batch, pattern).withColumn("_at", F.current_timestamp())
+    firsts = events.groupBy("event_id").agg(
+        job_events.first_arrival().alias("_row"), F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    firsts = firsts.filter(F.col("_first") == F.col("_last")).select("_row.*")
     out = f"{state_dir}/events"
-    q = (firsts.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", f"{state_dir}/_checkpoint")
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema(_DEDUPE_SCHEMA).parquet(out)
+    run(firsts, lambda batch, batch_id: _write_batch(batch, out, batch_id), state_dir, output_mode="update")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+    return _batches(spark, out, 1 << 62, schema).select(*job_events.EVENT_COLUMNS)
 
 
 # Requeue.

@@ -43,6 +43,11 @@ def string_field(variant: Column, path: str) -> Column:
     return F.when(kind(variant, path) == "STRING", F.try_variant_get(variant, path, "string"))
 
 
+def whole(variant: Column, path: str) -> Column:
+    """Value at ``path`` when it is a JSON integer, else NULL."""
+    return F.when(kind(variant, path).isin(INTEGER_TYPES), F.try_variant_get(variant, path, "long"))
+
+
 def keys(variant: Column) -> Column:
     """Top-level keys of a JSON object variant."""
     return F.map_keys(F.try_variant_get(variant, "$", "map<string,variant>"))

@@ -213,6 +213,31 @@ def job_duration_percentiles(read: DataFrame, accuracy: int = 10_000) -> DataFra
                       F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p95_seconds"))
 
 
+def compute_usage_by_day(read: DataFrame) -> DataFrame:
+    """vCPU hours of finished jobs' tries per day and queue, and the part lost to failed ones.
+
+    A job counts once, by its latest event. A try counts on the UTC day it started if both its
+    times are known and in order; it is lost unless its own container exited with 0. A job
+    without a positive number of vCPUs counts as one.
+    """
+    finished = read.filter((F.col("source") == JOB_EVENT_SOURCE) & F.col("job_id").isNotNull()
+                           & F.col("status").isin(FINISHED_JOB_STATUSES))
+    last = finished.groupBy("job_id").agg(F.max_by(
+        F.struct("job_queue", "job_info"), F.struct("received_at", "event_id", "job_info")).alias("_l"))
+    v = last.select("_l.job_queue", jsonx.parse(F.col("_l.job_info")).alias("_v"))
+    given = F.when(~jsonx.kind(F.col("_v"), "$.container.vcpus").isin("STRING", "BOOLEAN"),
+                   F.try_variant_get("_v", "$.container.vcpus", "double"))
+    tries = v.select("job_queue", F.when(given > 0, given).otherwise(1.0).alias("vcpus"),
+                     F.explode(F.try_variant_get("_v", "$.attempts", "array<variant>")).alias("_t"))
+    start, stop, code = (jsonx.whole(F.col("_t"), path) for path in ("$.startedAt", "$.stoppedAt", "$.container.exitCode"))
+    tries = tries.select("job_queue", "vcpus", start.alias("start"), stop.alias("stop"), code.alias("code")).filter("stop >= start")
+    millis = (F.col("stop") - F.col("start")) * F.col("vcpus")  # whole numbers add up to the same sum in any order
+    day = F.date_from_unix_date(F.floor(F.col("start") / 86_400_000).try_cast("int"))
+    return tries.groupBy(day.alias("day"), "job_queue").agg(
+        F.count(F.lit(1)).alias("tries"), (F.sum(millis) / 3_600_000).alias("vcpu_hours"),
+        (F.sum(F.when(F.col("code") == 0, 0.0).otherwise(millis)) / 3_600_000).alias("lost_vcpu_hours"))
+
+
 def event_lag_by_day(events: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Landing delay of job change events per day of event time."""
     t = iso_utc_seconds(F.col("time"))

@@ -155,6 +155,11 @@ def job_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return jobs.job_duration_percentiles(jobs.read_job_events(_events(spark, root)).rows)
 
 
+def compute_usage_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """vCPU hours per day and queue, and the part lost to failed tries."""
+    return jobs.compute_usage_by_day(jobs.read_job_events(batch_events(_events(spark, root))).rows)
+
+
 def event_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Landing delay of events per day."""
     return jobs.event_lag_by_day(_events(spark, root))
@@ -319,3 +324,29 @@ SELECT event_id,
   arg_min(detail, (received_at, detail)) AS detail
 FROM job_events GROUP BY event_id
 """
+
+
+COMPUTE_USAGE_BY_DAY_SQL = """
+WITH last AS (
+  SELECT json_extract_string(detail, '$.jobQueue') AS job_queue, detail::JSON AS d
+  FROM job_events
+  WHERE source = 'aws.batch' AND json_valid(detail)
+    AND json_extract_string(detail, '$.status') IN ('FAILED', 'SUCCEEDED')
+    AND json_extract_string(detail, '$.jobId') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY json_extract_string(detail, '$.jobId')
+                             ORDER BY received_at DESC, event_id DESC, detail DESC) = 1
+), tries AS (
+  SELECT job_queue, coalesce(CASE WHEN try_cast(d->>'$.container.vcpus' AS DOUBLE) > 0
+                                  THEN try_cast(d->>'$.container.vcpus' AS DOUBLE) END, 1) AS vcpus,
+         unnest(CAST(d->'$.attempts' AS JSON[])) AS t
+  FROM last WHERE json_type(d, '$.attempts') = 'ARRAY'
+), timed AS (
+  SELECT job_queue, vcpus, try_cast(t->>'$.startedAt' AS BIGINT) AS a, try_cast(t->>'$.stoppedAt' AS BIGINT) AS b,
+         coalesce(t->>'$.container.exitCode' = '0', false) AS good
+  FROM tries
+)
+SELECT CAST(make_timestamp(a * 1000) AS DATE) AS day, job_queue, count(*) AS tries,
+       sum((b - a) * vcpus) / 3600000 AS vcpu_hours,
+       sum(CASE WHEN good THEN 0 ELSE (b - a) * vcpus END) / 3600000 AS lost_vcpu_hours
+FROM timed WHERE b >= a GROUP BY ALL
+"""

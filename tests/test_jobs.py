@@ -1,5 +1,7 @@
 """Job-event and retry operators against plain SQL, plus unit examples."""
 
+import json
+
 import pytest
 from compare import assert_same
 
@@ -18,6 +20,7 @@ CASES = [
     (monitor.route_failures, monitor.ROUTE_FAILURES_SQL, ("body",)),
     (monitor.failures_by_day, monitor.FAILURES_BY_DAY_SQL, ()),
     (monitor.event_lag_by_day, monitor.EVENT_LAG_BY_DAY_SQL, ()),
+    (monitor.compute_usage_by_day, monitor.COMPUTE_USAGE_BY_DAY_SQL, ()),
     (retry.next_attempts, retry.NEXT_ATTEMPTS_SQL, ()),
     (retry.requeue, retry.REQUEUE_SQL, ()),
     (retry.redrive_dead_letters, retry.REDRIVE_DEAD_LETTERS_SQL, ()),
@@ -48,6 +51,23 @@ def test_routing_examples(spark):
     assert got == ["dead_letter", "retry", None, None, None]
 
 
+def test_compute_usage_ignores_redeliveries_and_odd_tries(spark):
+    # Made-up events: the job's second event counts; of its tries two have times in order, one of them failed.
+    hour, day = 3_600_000, "2025-03-02"
+    start = 1_740_873_600_000
+    tries = [{"startedAt": start, "stoppedAt": start + hour, "container": {"exitCode": 0}},
+             {"startedAt": start, "stoppedAt": start + 2 * hour, "container": {}},
+             {"startedAt": start, "stoppedAt": start - 1}, {"startedAt": str(start), "stoppedAt": start + hour}, {}]
+    detail = {"jobId": "j", "jobQueue": "q", "status": "FAILED", "container": {"vcpus": 2}}
+    rows = [("e1", 1, json.dumps(detail | {"attempts": tries[:1]})), ("e2", 2, json.dumps(detail | {"attempts": tries})),
+            ("e2", 2, json.dumps(detail | {"attempts": tries})), ("e3", 3, "{cut"), ("e4", 4, json.dumps(detail | {"jobId": None}))]
+    events = spark.createDataFrame(rows, "event_id string, n int, detail string").selectExpr(
+        "event_id", "'x' AS detail_type", "'aws.batch' AS source", "'2025-03-02T00:00:00Z' AS time",
+        "timestamp_ntz'2025-03-02 00:00:00' + make_interval(0, 0, 0, 0, 0, n) AS received_at", "detail")
+    got = jobs.compute_usage_by_day(jobs.read_job_events(events).rows).collect()
+    assert [(str(r.day), r.job_queue, r.tries, r.vcpu_hours, r.lost_vcpu_hours) for r in got] == [(day, "q", 2, 6.0, 4.0)]
+
+
 def test_duration_percentiles_are_group_values_near_the_exact_rank(spark, odd):
     import duckdb
     got = monitor.job_duration_percentiles(spark, odd).collect()

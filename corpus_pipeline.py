@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scenetrack.llm import mixing, ngram_join, queries
+from scenetrack.llm import mixing, ngram_join, packing, queries
 from scenetrack.session import new_run_dir
 
 
@@ -35,8 +35,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces and their places in sequences of 4096 tokens."""
-    return queries.pack_documents(docs)
+    """Token pieces with their ids and places in sequences of 4096 tokens."""
+    pieces = packing.token_pieces(docs, queries.tokenizer_file())
+    return packing.pack_pieces(pieces, group=packing.GROUP_PIECES_WITH_IDS)
 
 
 STAGES = [("quality", keep_good), ("toxicity", keep_civil), ("near_copies", keep_one_of_each), ("mix", mix), ("pack", pack)]

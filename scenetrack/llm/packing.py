@@ -14,6 +14,8 @@ from scenetrack.llm.tokens import encoder
 
 #: Pieces that one task packs together.
 GROUP_PIECES = 20_000
+#: The same for pieces that carry their token ids, up to 16 kB each.
+GROUP_PIECES_WITH_IDS = 4_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", length: int = 4096, end: int = 1) -> DataFrame:
@@ -79,16 +81,16 @@ def best_fit(lengths: np.ndarray, capacity: tuple[float, float, float], weights:
 
 
 def pack_pieces(pieces: DataFrame, tokens: int = 4096, documents: int = 4096, attention: float = 4096.0 ** 2,
-                weights: tuple[float, float, float] = (1.0, 0.0, 0.0), measure: str = "norm") -> DataFrame:
+                weights: tuple[float, float, float] = (1.0, 0.0, 0.0), measure: str = "norm", group: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, the piece's place in its sequence, gapless from 0.
 
     No sequence exceeds ``tokens``, ``documents`` or ``attention`` (the sum of squared piece
-    lengths). Pieces are dealt at random into groups of about ``GROUP_PIECES``, each packed by one
-    task; a group wastes room in its last sequences only. The input is kept once in the
+    lengths). Pieces are dealt at random into groups of about ``group``, each packed in the memory of
+    one task; a group wastes room in its last sequences only. The input is kept once in the
     checkpoint folder. Input columns with the names of the added ones are replaced.
     """
     pieces = kept(pieces.drop("sequence_id", "offset"))
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
+    groups = max(1, -(-pieces.count() // group))
     names = [c for c in pieces.columns if "map<" not in dict(pieces.dtypes)[c]]
     dealt = pieces.select(F.struct("*").alias("piece"), F.col("length"), F.xxhash64(F.lit(13), *names).alias("draw"))
     dealt = dealt.withColumn("group", F.pmod("draw", F.lit(groups)))

@@ -88,12 +88,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents as token pieces packed into sequences of 4096 tokens."""
-    return pack_documents(_table(spark, sf_dir, "documents"))
-
-
-def pack_documents(docs: DataFrame) -> DataFrame:
-    pieces = packing.token_pieces(docs, tokenizer_file())
+    """All documents as token pieces packed into sequences of 4096 tokens, with checksums of their ids."""
+    pieces = packing.token_pieces(_table(spark, sf_dir, "documents"), tokenizer_file())
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack_pieces(pieces)
 

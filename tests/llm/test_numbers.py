@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from scenetrack.llm import multi_index, packing, token_files, voronoi_join
 from scenetrack.llm.tokens import Encoder
 
@@ -77,6 +78,13 @@ def test_packed_pieces_cover_every_token_once(spark):
     assert packing.pack_pieces(packing.token_pieces(docs.where("false"), FILE)).count() == 0
 
 
+def test_the_packed_corpus_holds_the_tokens_of_every_document(spark):
+    docs = spark.createDataFrame(TEXTS, "doc_id bigint, text string")
+    rows = corpus_pipeline.pack(spark, docs, "").toPandas().sort_values(["doc_id", "piece"])
+    for i, ids in zip([i for i, _ in TEXTS], Encoder(FILE).encode([t for _, t in TEXTS], 1)):
+        assert b"".join(rows[rows["doc_id"] == i]["ids"].map(bytes)) == ids
+
+
 @pytest.mark.parametrize("measure", ["norm", "dot"])
 def test_best_fit_keeps_all_three_capacities(measure):
     lengths = np.random.default_rng(4).integers(1, 60, 500)

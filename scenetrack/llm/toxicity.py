@@ -85,9 +85,9 @@ def passages(texts: list[str | None], model: ToxicityModel) -> tuple[np.ndarray,
     at = np.minimum(np.searchsorted(model.stems, stems[hits]), max(len(model.stems) - 1, 0))
     odds = np.where(model.stems[at] == stems[hits], model.odds[at], 0).max(1) if len(hits) else np.zeros(0)
     hits, odds = hits[odds > 0], odds[odds > 0]
-    # A word said over and over counts once, or any repeated word would outweigh a passage.
+    # A word said several times in a row counts once, or any repeated word would outweigh a passage.
     word = stems[hits, -1]
-    new = np.concatenate([[True], (word[1:] != word[:-1]) | (text[hits[1:]] != text[hits[:-1]])])[:len(hits)]
+    new = np.concatenate([[True], (word[1:] != word[:-1]) | (hits[1:] != hits[:-1] + 1) | (text[hits[1:]] != text[hits[:-1]])])[:len(hits)]
     hits, odds = hits[new], odds[new]
     marked: list[list[tuple[int, float]]] = [[] for _ in texts]
     first = np.cumsum(size) - size

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from scenetrack.llm import chat, mixing, ngram_join, quality, sharding, toxicity
+from scenetrack.llm import chat, mixing, ngram_join, quality, sharding, toxicity, words
 
 ODD = [(None, "a b c d e f"), (1, None), (2, ""), (3, "   \n"), (4, "word " * 30_000), (4, "word " * 30_000), (5, "\U0001f600 ퟿ é")]
 
@@ -68,6 +68,14 @@ def test_scattered_toxic_words_with_a_common_stem_count_together(spark):
     assert all((r.score >= 0.7) == (r.doc_id < 10) for r in toxicity.score_toxicity(docs, model).collect())
 
 
+def test_one_insult_in_several_passages_counts_each_time():
+    stem = lambda word: words.words_of([word], toxicity.STEMS).prefixes[0, -1]
+    model = toxicity.ToxicityModel(np.array([stem("zzvile")]), np.array([3.0]), charge=0.1)
+    apart = " ".join(["zzvile", *_words(1, 50), "zzvile zzvile zzvile", *_words(2, 50), "zzvile"])
+    _, (found, last) = toxicity.passages([apart, "zzvile"], model)
+    assert [(a, b) for _, a, b in found] == [(0, 0), (51, 51), (104, 104)] and len(last) == 1
+
+
 def test_segments_equal_a_search_over_all_of_them():
     rng = random.Random(3)
     for _ in range(200):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scenetrack.llm import mixing, ngram_join, packing, queries
+from scenetrack.llm.sides import kept
 from scenetrack.session import new_run_dir
 
 
@@ -23,10 +24,18 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest ``doc_id`` of each group of near copies."""
-    found = ngram_join.similar_documents(docs)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("first"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    """One row of each group of near copies or equal texts, the one of smallest ``doc_id``.
+
+    Rows are told apart by a number of their own, since a ``doc_id`` may be null or repeated.
+    """
+    rows = kept(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = ngram_join.similar_documents(rows, key="_row").withColumnRenamed("_row", "_found")
+    named = rows.select("_row", F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("same"))
+    # Texts without words have no near copies, but equal ones are copies all the same.
+    group = F.when(F.col("links") > 0, F.col("class_id")).otherwise(F.col("same"))
+    first = named.join(found, F.col("_row") == F.col("_found")).groupBy((F.col("links") > 0).alias("linked"), group.alias("group")).agg(
+        F.min(F.struct("unnamed", "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

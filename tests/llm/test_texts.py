@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from scenetrack.llm import chat, mixing, ngram_join, quality, sharding, toxicity, words
 
 ODD = [(None, "a b c d e f"), (1, None), (2, ""), (3, "   \n"), (4, "word " * 30_000), (4, "word " * 30_000), (5, "\U0001f600 ퟿ é")]
@@ -113,6 +114,15 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     assert ngram_join.similar_documents(_docs(spark, [])).count() == 0
 
 
+def test_one_row_of_each_text_stays(spark):
+    base = " ".join(_words(1, 100))
+    rows = [(7, base), (7, base), (None, base), (3, base + " more"), (None, "no key"), (None, "no key"), (9, "\U0001f600 !"), (8, "\U0001f600 !"),
+            (6, "?"), (5, None), (4, ""), (7, "another text with that key")]
+    got = corpus_pipeline.keep_one_of_each(spark, _docs(spark, rows), "")
+    assert sorted(((r.doc_id or 0), r.text) for r in got.collect()) == [
+        (0, "no key"), (3, base + " more"), (4, ""), (6, "?"), (7, "another text with that key"), (8, "\U0001f600 !")]
+
+
 def test_large_buckets_are_compared_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 7)
     base = _words(1, 100)

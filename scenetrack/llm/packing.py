@@ -81,7 +81,7 @@ def best_fit(lengths: np.ndarray, capacity: tuple[float, float, float], weights:
 
 
 def pack_pieces(pieces: DataFrame, tokens: int = 4096, documents: int = 4096, attention: float = 4096.0 ** 2,
-                weights: tuple[float, float, float] = (1.0, 0.0, 0.0), measure: str = "norm", group: int = GROUP_PIECES) -> DataFrame:
+                weights: tuple[float, float, float] = (1.0, 1.0, 1.0), measure: str = "norm", group: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, the piece's place in its sequence, gapless from 0.
 
     No sequence exceeds ``tokens``, ``documents`` or ``attention`` (the sum of squared piece

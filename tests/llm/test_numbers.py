@@ -85,6 +85,12 @@ def test_the_packed_corpus_holds_the_tokens_of_every_document(spark):
         assert b"".join(rows[rows["doc_id"] == i]["ids"].map(bytes)) == ids
 
 
+def test_attention_decides_between_sequences_with_equal_room_for_tokens(spark):
+    pieces = spark.createDataFrame([(n,) for n in (2500, 2400, 1650, 800, 750, 40)], "length bigint")
+    place = {r.length: r.sequence_id for r in packing.pack_pieces(pieces).collect()}
+    assert place[2500] == place[800] == place[750] and place[2400] == place[1650] == place[40] != place[2500]
+
+
 @pytest.mark.parametrize("measure", ["norm", "dot"])
 def test_best_fit_keeps_all_three_capacities(measure):
     lengths = np.random.default_rng(4).integers(1, 60, 500)

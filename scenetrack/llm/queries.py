@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scenetrack.llm import (chat, labelled, mixing, multi_index, ngram_join, packing, quality, sharding, token_files, toxicity,
-                            voronoi_join)
+from scenetrack.llm import (chat, labelled, mixing, multi_index, ngram_join, packing, quality, repeated_passages, sharding, term_search,
+                            token_files, toxicity, voronoi_join)
 from scenetrack.session import new_run_dir
 
 
@@ -104,3 +104,14 @@ def token_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with their class of near copies: word 5-gram sets with a similarity of 0.8 or more."""
     return ngram_join.similar_documents(_table(spark, sf_dir, "documents"))
+
+
+def documents_of_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, ranked by the weight of the terms they share."""
+    return term_search.rank_documents(_table(spark, sf_dir, "benchmark"), _table(spark, sf_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without passages of 13 words or more that an earlier document has too."""
+    left = repeated_passages.remove_repeats(_table(spark, sf_dir, "documents"))
+    return left.select("doc_id", F.col("words").alias("n_words"), F.col("removed").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))

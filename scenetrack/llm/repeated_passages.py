@@ -101,7 +101,7 @@ def _sketch(docs: DataFrame, text: str, size: int, log2: int) -> np.ndarray:
     parts = docs.select(text).mapInArrow(count, "segment int, counters binary")
     merged = parts.repartition("segment").sortWithinPartitions("segment").mapInArrow(merge, "segment int, bits binary")
     bits = np.zeros((2 << log2 >> SEGMENT_LOG2, (1 << SEGMENT_LOG2) // 8), dtype=np.uint8)
-    for row in merged.toLocalIterator():  # 32 MB at most, however large the corpus
+    for row in merged.collect():  # 32 MB at most, however large the corpus
         bits[row.segment] = np.frombuffer(row.bits, dtype=np.uint8)
     return bits.ravel()
 

@@ -89,7 +89,7 @@ def test_windows_of_earlier_documents_are_removed(spark):
 
 def test_a_full_sketch_changes_no_result(spark):
     rng = random.Random(8)
-    rows = [(i, " ".join(rng.choices("abcdefghij", k=5_000)) + " x" * 15 * (i % 2)) for i in range(60)]
+    rows = [(i, " ".join(rng.choices("abcdefghij", k=5_000)) + f" end{i}" + " x" * 15 * (i % 2)) for i in range(60)]
     got = repeated_passages.remove_repeats(_docs(spark, rows), sketch_log2=16).collect()
     assert {r.doc_id: r.removed for r in got} == {i: 15 * (i % 2) * (i > 1) for i in range(60)}
 

@@ -26,3 +26,8 @@ def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (TIMESTAMP_NTZ), rounded down."""
     micros = F.timestamp_diff("MICROSECOND", start, end)
     return F.floor(micros / F.lit(1_000_000)).cast("long")
+
+
+def utc_now() -> Column:
+    """The present as a UTC wall-clock TIMESTAMP_NTZ."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())

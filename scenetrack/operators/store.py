@@ -8,7 +8,7 @@ refiled failure keeps saying what it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenetrack.constants import DEFAULT_LEDGER_PREFIX, STATES
@@ -93,6 +93,24 @@ _IMPORT_BASE = -(1 << 62)
 _IMPORT_ORDER = ["SUCCESS", "FAILURE_RETRYABLE", "FAILURE_NONRETRYABLE", "SUBMITTED", "AWAITING"]
 
 
+def _before_all_writes(state: Column, attempt: Column) -> Column:
+    """A ``seq`` for an imported record."""
+    rank = F.lit(None).cast("long")
+    for i, name in reversed(list(enumerate(_IMPORT_ORDER))):
+        rank = F.when(state == name, F.lit(i)).otherwise(rank)
+    return F.lit(_IMPORT_BASE) + rank * F.lit(1 << 40) + attempt
+
+
+def restored(imported: DataFrame) -> DataFrame:
+    """Imported records as a ledger, one per (key, state, attempt), to which later writes can be merged.
+
+    If several objects hold a record, the one with the shortest key counts, then the smallest key.
+    """
+    best = imported.groupBy(*KEY, "state", "attempt").agg(F.min_by(
+        F.struct("logged_state", "job_info"), F.struct(F.length("key"), "key")).alias("_r"))
+    return best.select(*KEY, "state", "attempt", _before_all_writes(F.col("state"), F.col("attempt")).alias("seq"), "_r.*")
+
+
 def migrate(imported: DataFrame, writes: DataFrame) -> DataFrame:
     """Apply the whole write log on top of records imported from the store.
 
@@ -102,11 +120,8 @@ def migrate(imported: DataFrame, writes: DataFrame) -> DataFrame:
     """
     latest = imported.groupBy(*KEY, "state", "attempt").agg(F.max_by(
         F.struct("logged_state", "job_info"), F.struct("last_modified", "key")).alias("_r"))
-    rank = F.lit(None).cast("long")
-    for i, s in reversed(list(enumerate(_IMPORT_ORDER))):
-        rank = F.when(F.col("state") == s, F.lit(i)).otherwise(rank)
     store_rows = latest.select(
-        (F.lit(_IMPORT_BASE) + rank * F.lit(1 << 40) + F.col("attempt")).alias("seq"),
+        _before_all_writes(F.col("state"), F.col("attempt")).alias("seq"),
         *KEY, "attempt", "state", F.col("_r.logged_state").alias("logged_state"),
         F.col("_r.job_info").alias("job_info"), F.lit("store").alias("origin"))
     log_rows = writes.select("seq", *KEY, "attempt", "state", F.col("state").alias("logged_state"),

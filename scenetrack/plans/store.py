@@ -14,6 +14,7 @@ from scenetrack.operators import admission, inventory, readiness, store, version
 from scenetrack.operators import ledger as lg
 from scenetrack.plans.outputs import write_partitioned, write_sides
 from scenetrack.session import new_run_dir, path_exists
+from scenetrack.sources.object_trees import read_objects
 from scenetrack.sources.tables import read_table
 
 
@@ -50,6 +51,17 @@ def import_ledger(spark: SparkSession, root: str) -> DataFrame:
     return out.rows.select(*store.IMPORT_COLUMNS)
 
 
+def restore_ledger(spark: SparkSession, tree: str, prefix: str = DEFAULT_LEDGER_PREFIX) -> DataFrame:
+    """Rebuild the ledger from its exported tree of JSON files below the folder ``tree``.
+
+    The restored ledger is written as a new version, and files that hold no record to rejects.
+    """
+    read = store.import_ledger(read_objects(spark, tree), prefix)
+    out = write_sides(spark, "restore_ledger", {"rejects": read.rejects.select(F.col("key").alias("path"), "reason")})
+    store.restored(read.rows).write.partitionBy("state").parquet(f"{out}/ledger")
+    return read_published(spark, out)
+
+
 def publish_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Fold the write log and publish it as a new version; returns the published rows."""
     out = new_run_dir(spark, "ledger")
@@ -110,16 +122,22 @@ def ledger_replay_batches(spark: SparkSession, root: str, batches: int = 10) ->
                           new_run_dir(spark, "replay"), batches)
 
 
-def release(ledger: DataFrame, aux: DataFrame, free: int) -> DataFrame:
-    """Waiting keys whose auxiliary data arrived, released in awaiting order."""
+RELEASE_ORDER = ["awaiting_seq", "granule_id", "source_granule_id"]
+
+
+def waiting_and_ready(ledger: DataFrame, aux: DataFrame) -> DataFrame:
+    """Keys that only wait for auxiliary data which has arrived by now."""
     waiting = lg.awaiting_keys(ledger).withColumn(
         "acquisition_date", granule_acquisition_date("granule_id"))
     ready = readiness.aux_readiness(
         waiting.filter(F.col("acquisition_date").isNotNull()).select("granule_id", "acquisition_date"),
         aux).filter("ready")
-    candidates = waiting.join(ready.select("granule_id"), "granule_id", "left_semi")
-    order = ["awaiting_seq", "granule_id", "source_granule_id"]
-    return admission.admit_first(candidates.select(*order), order, free, flag="released")
+    return waiting.join(ready.select("granule_id"), "granule_id", "left_semi").select(*RELEASE_ORDER)
+
+
+def release(ledger: DataFrame, aux: DataFrame, free: int) -> DataFrame:
+    """Waiting keys whose auxiliary data arrived, released in awaiting order."""
+    return admission.admit_first(waiting_and_ready(ledger, aux), RELEASE_ORDER, free, flag="released")
 
 
 def release_awaiting(spark: SparkSession, root: str, queue: str = DEFAULT_QUEUE,

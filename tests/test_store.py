@@ -11,6 +11,7 @@ from scenetrack.operators import ledger as lg
 from scenetrack.operators import store
 from scenetrack.plans import ledger as ledger_plans
 from scenetrack.plans import store as plans
+from scenetrack.sources.object_trees import write_objects
 from scenetrack.sources.tables import read_table
 
 SCHEMA = "seq bigint, granule_id string, source_granule_id string, attempt int, state string, job_info string"
@@ -90,3 +91,33 @@ def test_migrate_equals_replay_of_store_then_writes(spark):
 def test_publish_returns_the_fold(spark, small):
     assert_same(plans.publish_ledger(spark, small), small, ledger_plans.FOLD_LEDGER_SQL,
                 json_cols=("job_info",))
+
+
+def test_an_exported_ledger_comes_back_from_its_files(spark, small):
+    tree = tempfile.mkdtemp(prefix="objects-") + "/a +%20b"
+    writes = read_table(spark, small, "ledger_writes")
+    ledger = lg.fold_ledger(writes)
+    write_objects(store.export_ledger(ledger).rows, tree)
+    for name, text in [("logs/notes.txt", "no record"), ("logs/state=lost/attempt=1.json", "{}"), ("attempt=3.json", "[]")]:
+        os.makedirs(os.path.dirname(os.path.join(tree, name)), exist_ok=True)
+        with open(os.path.join(tree, name), "w") as file:
+            file.write(text)
+    restored = plans.restore_ledger(spark, tree)
+    record = lambda r: (r.granule_id, r.source_granule_id, r.state, r.attempt, r.logged_state, _canon(r.job_info))
+    want = {record(r) for r in ledger.collect()}
+    assert {record(r) for r in restored.collect()} == want and restored.count() == len(want)
+    out = os.path.dirname(os.path.dirname(os.path.dirname(restored.inputFiles()[0].removeprefix("file://"))))
+    assert sorted(r.path for r in spark.read.parquet(f"{out}/rejects").collect()) == ["attempt=3.json", "logs/state=lost/attempt=1.json"]
+    # Later writes apply to it as to any ledger.
+    g, s = next((r[0], r[1]) for r in want if r[2] == "SUBMITTED")
+    merged = lg.merge_ledger(restored, spark.createDataFrame([(1, g, s, 0, "SUCCESS", None)], SCHEMA))
+    assert {r.state for r in merged.collect() if (r.granule_id, r.source_granule_id) == (g, s)} == {"SUCCESS"}
+
+
+def test_of_files_that_hold_one_record_the_shortest_path_counts(spark):
+    key = f"state=success/platform=S30/acquisition_date={{}}/granule_id={G}/source_granule_id={S}/attempt={{}}.json"
+    body = '{{"state": "{}"}}'
+    names = [("2024-04-02", "00", "LONG"), ("2024-04-02", "0", "SECOND"), ("2024-04-01", "0", "FIRST"), ("2024-04-01", "3000000000", "BEYOND")]
+    objects = spark.createDataFrame([(key.format(day, n), body.format(state)) for day, n, state in names], "key string, body string")
+    got = store.restored(store.import_ledger(objects.selectExpr("*", "current_timestamp() AS last_modified")).rows).collect()
+    assert [(r.attempt, r.logged_state) for r in got] == [(0, "FIRST")]

@@ -205,7 +205,7 @@ def job_duration_percentiles(read: DataFrame, accuracy: int = 10_000) -> DataFra
     rows = rows.select(
         "job_queue",
         classify(d["exit_code"], F.coalesce(d["status_reason"], F.lit(""))).alias("state"),
-        ((d["stopped_at"] - d["started_at"]) / F.lit(1000.0)).alias("duration"))
+        ((d["stopped_at"].cast("double") - d["started_at"].cast("double")) / F.lit(1000.0)).alias("duration"))
     q = F.percentile_approx("duration", [0.5, 0.95], accuracy)
     agg = rows.groupBy("state", "job_queue").agg(
         F.count(F.lit(1)).alias("jobs"), F.avg("duration").alias("mean_seconds"), q.alias("_q"))
@@ -231,7 +231,7 @@ def compute_usage_by_day(read: DataFrame) -> DataFrame:
                      F.explode(F.try_variant_get("_v", "$.attempts", "array<variant>")).alias("_t"))
     start, stop, code = (jsonx.whole(F.col("_t"), path) for path in ("$.startedAt", "$.stoppedAt", "$.container.exitCode"))
     tries = tries.select("job_queue", "vcpus", start.alias("start"), stop.alias("stop"), code.alias("code")).filter("stop >= start")
-    millis = (F.col("stop") - F.col("start")) * F.col("vcpus")  # whole numbers add up to the same sum in any order
+    millis = (F.col("stop").cast("double") - F.col("start").cast("double")) * F.col("vcpus")  # whole numbers add up to the same sum in any order
     day = F.date_from_unix_date(F.floor(F.col("start") / 86_400_000).try_cast("int"))
     return tries.groupBy(day.alias("day"), "job_queue").agg(
         F.count(F.lit(1)).alias("tries"), (F.sum(millis) / 3_600_000).alias("vcpu_hours"),

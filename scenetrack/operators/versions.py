@@ -16,10 +16,10 @@ from scenetrack.functions.ids import granule_acquisition_date
 from scenetrack.operators import ledger as lg
 from scenetrack.session import list_names, path_exists
 
-_PART = "_day"
+DAY = "_day"
 
 
-def _day_part(granule_id: Column) -> Column:
+def day_part(granule_id: Column) -> Column:
     """Partition of a ledger record: its acquisition day, or ``none``."""
     return F.coalesce(F.date_format(granule_acquisition_date(granule_id), "yyyy-MM-dd"),
                       F.lit("none"))
@@ -39,9 +39,9 @@ def _manifest(spark: SparkSession, ledger_dir: str, before: int) -> tuple[int, d
     return -1, {}
 
 
-def _ledger_of(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _ledger_of(spark: SparkSession, paths: list[str], seq: str = "bigint") -> DataFrame:
     if not paths:
-        return lg.fold_ledger(spark.createDataFrame([], lg.WRITE_SCHEMA))
+        return lg.fold_ledger(spark.createDataFrame([], lg.WRITE_SCHEMA.replace("seq bigint", f"seq {seq}")))
     return spark.read.parquet(*paths).select(*lg.LEDGER_COLUMNS)
 
 
@@ -63,19 +63,22 @@ def publish_merge(spark: SparkSession, ledger_dir: str, writes: DataFrame, batch
     Copy on write by acquisition day: only the days the batch touches are
     read, merged and written; the new manifest points every other day at the
     folder of the version that last wrote it. ``log`` holds all writes so far;
-    keys whose new writes are not the latest ones are refolded from it.
+    keys whose new writes are not the latest ones are refolded from it. If the log
+    is partitioned by ``_day`` as well, only the days of the batch are read.
     """
     _, days = _manifest(spark, ledger_dir, batch_id)
-    tagged = writes.withColumn(_PART, _day_part(F.col("granule_id")))
-    touched = [r[0] for r in tagged.select(_PART).distinct().collect()]
-    old = _ledger_of(spark, sorted(days[d] for d in touched if d in days))
-    merged = lg.merge_ledger(old, tagged.drop(_PART), log)
+    tagged = writes.withColumn(DAY, day_part(F.col("granule_id")))
+    touched = [r[0] for r in tagged.select(DAY).distinct().collect()]
+    old = _ledger_of(spark, sorted(days[d] for d in touched if d in days), dict(writes.dtypes)["seq"])
+    if log is not None and DAY in log.columns:
+        log = log.filter(F.col(DAY).isin(touched))
+    merged = lg.merge_ledger(old, tagged.drop(DAY), log)
     out = f"{ledger_dir}/v{batch_id:08d}"
     # Rebalance by day: few files per day, and adaptive execution still
     # splits a day that holds a large share of the records.
-    merged.withColumn(_PART, _day_part(F.col("granule_id"))).hint("rebalance", _PART) \
-        .write.mode("overwrite").partitionBy(_PART).parquet(f"{out}/data")
+    merged.withColumn(DAY, day_part(F.col("granule_id"))).hint("rebalance", DAY) \
+        .write.mode("overwrite").partitionBy(DAY).parquet(f"{out}/data")
     for d in touched:
-        days[d] = f"{out}/data/{_PART}={d}"
+        days[d] = f"{out}/data/{DAY}={d}"
     spark.createDataFrame(sorted(days.items()), "day string, path string") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out}/_manifest")

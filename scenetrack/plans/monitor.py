@@ -61,12 +61,7 @@ def monitor_jobs(events: DataFrame, queue_arn: str = DEFAULT_QUEUE_ARN,
         (F.lit(seq_base) + F.col("_n")).alias("seq"), "granule_id", "source_granule_id",
         "attempt", "state", "job_info", F.col("received_at").alias("written_at"),
         F.lit("monitor").alias("writer"))
-    routes = items.filter(F.col("destination").isNotNull()).select(
-        "event_id", "received_at", "destination", "failure_type", "granule_id",
-        "source_granule_id", "attempt",
-        jobs.work_item_body(F.col("granule_id"), F.col("source_granule_id"), F.col("attempt"),
-                            F.col("debug_bucket")).alias("body"))
-    return MonitorRun(outcomes, writes, routes, rejects)
+    return MonitorRun(outcomes, writes, jobs.route_failures(items), rejects)
 
 
 def write_run(run: MonitorRun, path: str) -> None:

@@ -46,15 +46,20 @@ def shared_log(*logs: DataFrame) -> DataFrame:
     return global_rank(joined, order, name="_n").withColumn("seq", F.col("_n")).drop("_n")
 
 
-def track(arrived: IngestPlan, finished: MonitorRun, output_bucket: str = DEFAULT_OUTPUT_BUCKET) -> Tracked:
-    """The shared log and the job requests of an ingest and a monitor run."""
-    messages = finished.routes.select(F.col("event_id").alias("message_id"), F.col("received_at").alias("sent_at"),
-                                      F.col("destination").alias("queue"), "failure_type", "body")
+def follow_up(submissions: DataFrame, routes: DataFrame, output_bucket: str = DEFAULT_OUTPUT_BUCKET) -> tuple[DataFrame, DataFrame]:
+    """Job requests for first attempts and for failures routed to retry, and dead letters for all other failures."""
+    messages = routes.select(F.col("event_id").alias("message_id"), F.col("received_at").alias("sent_at"),
+                             F.col("destination").alias("queue"), "failure_type", "body")
     again = retry.requeue(messages, output_bucket)
-    requests = arrived.submissions.select(*REQUEST_COLUMNS).unionByName(again.rows.select(*REQUEST_COLUMNS))
+    requests = submissions.select(*REQUEST_COLUMNS).unionByName(again.rows.select(*REQUEST_COLUMNS))
     final = messages.filter(F.col("queue") == DEAD_LETTER).select("message_id", F.lit("failed for good").alias("reason"),
                                                                        F.col("body").alias("raw"))
-    return Tracked(shared_log(arrived.writes, finished.writes), requests, final.unionByName(again.rejects))
+    return requests, final.unionByName(again.rejects)
+
+
+def track(arrived: IngestPlan, finished: MonitorRun, output_bucket: str = DEFAULT_OUTPUT_BUCKET) -> Tracked:
+    """The shared log and the job requests of an ingest and a monitor run."""
+    return Tracked(shared_log(arrived.writes, finished.writes), *follow_up(arrived.submissions, finished.routes, output_bucket))
 
 
 def track_scenes(spark: SparkSession, root: str) -> DataFrame:

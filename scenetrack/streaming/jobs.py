@@ -12,6 +12,7 @@ current ledger; each batch reads only the version before it.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,15 @@ from pyspark.sql import functions as F
 from scenetrack.constants import (DEFAULT_JOB_DEFINITION, DEFAULT_OUTPUT_BUCKET, DEFAULT_QUEUE,
                                   DEFAULT_THRESHOLD, RETRY)
 from scenetrack.functions.ids import granule_acquisition_date
+from scenetrack.functions.times import utc_now
 from scenetrack.operators import jobs as job_events
 from scenetrack.operators import ledger as lg
 from scenetrack.operators import readiness, retry
 from scenetrack.plans import ingest as ingest_plans
 from scenetrack.plans import monitor as monitor_plans
 from scenetrack.plans.retry import REQUEUE_COLUMNS
-from scenetrack.operators.versions import current_ledger, publish_merge
-from scenetrack.session import modified_at, new_run_dir, path_exists
+from scenetrack.operators.versions import DAY, current_ledger, day_part, publish_merge
+from scenetrack.session import list_names, modified_at, new_run_dir, path_exists
 from scenetrack.sources.tables import SCHEMAS
 
 
@@ -73,6 +75,16 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def _carried(spark: SparkSession, path: str, batch_id: int, default: int = 0) -> int:
+    """The number that the batch before ``batch_id`` left at ``path``."""
+    before = f"{path}/batch={batch_id - 1}"
+    return spark.read.parquet(before).first()[0] if path_exists(spark, before) else default
+
+
+def _carry(spark: SparkSession, path: str, batch_id: int, number: int) -> None:
+    _write_batch(spark.createDataFrame([(number,)], "number long"), path, batch_id)
+
+
 def _once(spark: SparkSession, state_dir: str, handle: Callable[[DataFrame, int], None]
           ) -> Callable[[DataFrame, int], None]:
     """Run ``handle`` for a batch unless an earlier attempt of it completed.
@@ -112,42 +124,43 @@ def stream_state_summary(spark: SparkSession, folder: str, state_dir: str,
                          pattern: str | None = None) -> DataFrame:
     """Writes and distinct granules per state and acquisition date, kept current.
 
-    Each batch stores its write counts and the (state, date, granule)
-    triples not seen before; the result table is the sum over batches.
+    Each batch adds its write counts and new granules to the result of the
+    batch before. Of the granules seen so far it reads those of its own
+    acquisition dates.
     """
-    seen_path, counts_path = f"{state_dir}/granules", f"{state_dir}/counts"
+    seen_path, result_path = f"{state_dir}/granules", f"{state_dir}/result"
+    group = ["state", "acquisition_date"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("state", granule_acquisition_date("granule_id").alias("acquisition_date"),
-                            "granule_id")
-        seen = _batches(spark, seen_path, batch_id,
-                        "state string, acquisition_date date, granule_id string")
-        fresh = rows.select("state", "acquisition_date", "granule_id").distinct().join(
-            seen, ["state", "granule_id"], "left_anti")  # a granule has one date, or none
-        _write_batch(fresh, seen_path, batch_id)
-        new = spark.read.parquet(f"{seen_path}/batch={batch_id}")
-        writes = rows.groupBy("state", "acquisition_date").agg(F.count(F.lit(1)).alias("writes"))
-        granules = new.groupBy("state", "acquisition_date").agg(F.count(F.lit(1)).alias("granules"))
-        both = writes.join(granules, ["state", "acquisition_date"], "full")
-        _write_batch(both.fillna(0, ["writes", "granules"]), counts_path, batch_id)
-        # The updated result table, one small row per (state, date).
-        _write_batch(_running_counts(spark, counts_path, batch_id + 1), f"{state_dir}/result",
-                     batch_id)
+        rows = batch.select("state", granule_acquisition_date("granule_id").alias("acquisition_date"), "granule_id",
+                            day_part(F.col("granule_id")).alias(DAY))
+        # One row per granule and state; their days are few.
+        new = rows.groupBy(*group, "granule_id", DAY).agg(F.count(F.lit(1)).alias("writes")).checkpoint(eager=True)
+        if path_exists(spark, seen_path):
+            seen = spark.read.schema(f"state string, granule_id string, {DAY} string, batch bigint").parquet(seen_path)
+            days = [r[0] for r in new.select(DAY).distinct().collect()]
+            seen = seen.filter((F.col("batch") < batch_id) & F.col(DAY).isin(days))
+            fresh = new.join(seen, ["state", "granule_id"], "left_anti")
+        else:
+            fresh = new
+        fresh.select("state", "granule_id", DAY).write.mode("overwrite").partitionBy(DAY).parquet(f"{seen_path}/batch={batch_id}")
+        counts = [new.select(*group, "writes", F.lit(0).alias("granules")), fresh.select(*group, F.lit(0).alias("writes"), F.lit(1).alias("granules"))]
+        if path_exists(spark, f"{result_path}/batch={batch_id - 1}"):
+            counts.append(spark.read.parquet(f"{result_path}/batch={batch_id - 1}"))
+        total = functools.reduce(DataFrame.unionByName, counts).groupBy(*group).agg(
+            F.sum("writes").cast("long").alias("writes"), F.sum("granules").cast("long").alias("granules"))
+        _write_batch(total, result_path, batch_id)
 
     run(source(spark, folder, "ledger_writes", files_per_batch, pattern), handle, state_dir)
     return summary_result(spark, state_dir)
 
 
-def _running_counts(spark: SparkSession, counts_path: str, before: int) -> DataFrame:
-    return (spark.read.parquet(counts_path).filter(F.col("batch") < before)
-            .groupBy("state", "acquisition_date")
-            .agg(F.sum("writes").cast("long").alias("writes"),
-                 F.sum("granules").cast("long").alias("granules")))
-
-
 def summary_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """The running counts as of the last completed batch."""
-    return _running_counts(spark, f"{state_dir}/counts", 1 << 62)
+    done = [int(name.removeprefix("batch=")) for name in list_names(spark, f"{state_dir}/done") if name.startswith("batch=")]
+    if not done:
+        return spark.createDataFrame([], "state string, acquisition_date date, writes bigint, granules bigint")
+    return spark.read.parquet(f"{state_dir}/result/batch={max(done)}")
 
 
 # Redelivered job events.
@@ -201,14 +214,14 @@ def stream_monitor(spark: SparkSession, folder: str, state_dir: str,
     writes_path = f"{state_dir}/writes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = _batches(spark, writes_path, batch_id, "seq bigint")
-        base = earlier.select(F.max("seq")).first()[0] or 0
-        result = monitor_plans.monitor_jobs(batch, seq_base=int(base))
+        base = _carried(spark, f"{state_dir}/last_seq", batch_id)
+        result = monitor_plans.monitor_jobs(batch, seq_base=base)
         _write_batch(result.writes, writes_path, batch_id)
         result.routes.write.mode("overwrite").partitionBy("destination").parquet(
             f"{state_dir}/routes/batch={batch_id}")
         _write_batch(result.rejects, f"{state_dir}/rejects", batch_id)
         writes = spark.read.parquet(f"{writes_path}/batch={batch_id}")
+        _carry(spark, f"{state_dir}/last_seq", batch_id, base + writes.count())
         publish_merge(spark, f"{state_dir}/ledger", writes.select(*lg.WRITE_COLUMNS), batch_id)
 
     run(source(spark, folder, "job_events", files_per_batch, pattern), handle, state_dir)
@@ -230,21 +243,23 @@ def stream_ingest(spark: SparkSession, folder: str, state_dir: str, aux_path: st
     next batch, ahead of its own. Returns each arrival's latest decision.
     """
     writes_path, subs_path = f"{state_dir}/writes", f"{state_dir}/submissions"
-    waiting_path = f"{state_dir}/deferred"
+    waiting_path, unlisted_path = f"{state_dir}/deferred", f"{state_dir}/unlisted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         aux = spark.read.schema(SCHEMAS["aux_objects"]).parquet(aux_path)
-        earlier = _batches(spark, writes_path, batch_id, "seq bigint")
-        base = earlier.select(F.max("seq")).first()[0] or 0
+        base = _carried(spark, f"{state_dir}/last_seq", batch_id)
+        pending = spark.createDataFrame([], "job_name string, submitted_at timestamp_ntz")
         messages = ingest_plans.ingest.queue_messages(batch)
         if queues_path and jobs_path:
             queues = spark.read.schema(SCHEMAS["job_queues"]).parquet(queues_path)
             jobs = spark.read.schema(SCHEMAS["active_jobs"]).parquet(jobs_path)
             listed_at = jobs.select(F.max("listed_at")).first()[0] or modified_at(spark, jobs_path)
-            pending = (_batches(spark, subs_path, batch_id, "job_name string, submitted_at timestamp_ntz")
-                       .filter(F.col("submitted_at") > F.lit(listed_at))
-                       .join(jobs.select("job_name"), "job_name", "left_anti").count())
-            free = max(readiness.free_slots(queues, jobs, queue, threshold) - pending, 0)
+            # Submissions that no listing has shown yet; only these are carried on.
+            unlisted = f"{unlisted_path}/batch={batch_id - 1}"
+            if path_exists(spark, unlisted):
+                pending = (spark.read.parquet(unlisted).filter(F.col("submitted_at") > F.lit(listed_at))
+                           .join(jobs.select("job_name"), "job_name", "left_anti"))
+            free = max(readiness.free_slots(queues, jobs, queue, threshold) - pending.count(), 0)
         else:
             free = UNLIMITED
         scenes, rejects = ingest_plans.scenes_of(messages)
@@ -255,9 +270,13 @@ def stream_ingest(spark: SparkSession, folder: str, state_dir: str, aux_path: st
         decided = spark.read.parquet(f"{state_dir}/decisions/batch={batch_id}")
         _write_batch(decided.filter("decision = 'deferred'").select(*scenes.columns), waiting_path, batch_id)
         plan = ingest_plans.plan_from_decisions(decided, rejects, queue, DEFAULT_JOB_DEFINITION,
-                                                DEFAULT_OUTPUT_BUCKET, int(base))
-        _write_batch(plan.submissions.withColumn("submitted_at", F.localtimestamp()), subs_path, batch_id)
+                                                DEFAULT_OUTPUT_BUCKET, base)
+        _write_batch(plan.submissions.withColumn("submitted_at", utc_now()), subs_path, batch_id)
+        if free != UNLIMITED:
+            new = spark.read.parquet(f"{subs_path}/batch={batch_id}").select("job_name", "submitted_at")
+            _write_batch(pending.select("job_name", "submitted_at").unionByName(new), unlisted_path, batch_id)
         _write_batch(plan.writes, writes_path, batch_id)
+        _carry(spark, f"{state_dir}/last_seq", batch_id, base + spark.read.parquet(f"{writes_path}/batch={batch_id}").count())
         _write_batch(plan.rejects, f"{state_dir}/rejects", batch_id)
 
     run(source(spark, folder, "queue_batches", files_per_batch, pattern), handle, state_dir)

@@ -216,3 +216,18 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     alone = F.col("bands").isNull()
     return signed.join(counted, (F.col("node") == F.col("of")) & ~alone, "left").select(
         F.col("id").alias(key), F.when(alone, F.col("id")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+
+
+def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near copies or equal texts, the one of smallest key; a null key is the last choice.
+
+    Rows are told apart by a number of their own, since a key may be null or repeated. Texts without
+    words have no near copies, but equal ones are copies all the same. An empty table stays empty.
+    """
+    rows = kept(docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("number")))
+    found = similar_documents(rows.select("number", "text"), key="number").withColumnRenamed("number", "found")
+    named = rows.select("number", F.col("key").isNull().alias("unnamed"), "key", F.xxhash64(F.coalesce("text", F.lit(""))).alias("same"))
+    group = F.when(F.col("links") > 0, F.col("class_id")).otherwise(F.col("same"))
+    first = named.join(found, F.col("number") == F.col("found")).groupBy((F.col("links") > 0).alias("linked"), group.alias("group")).agg(
+        F.min(F.struct("unnamed", "key", "number")).alias("first"))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")

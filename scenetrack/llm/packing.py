@@ -7,15 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from scenetrack.llm.sides import kept
 from scenetrack.llm.tokens import encoder
 
 #: Pieces that one task packs together.
 GROUP_PIECES = 20_000
-#: The same for pieces that carry their token ids, up to 16 kB each.
-GROUP_PIECES_WITH_IDS = 4_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", length: int = 4096, end: int = 1) -> DataFrame:
@@ -86,20 +84,23 @@ def pack_pieces(pieces: DataFrame, tokens: int = 4096, documents: int = 4096, at
 
     No sequence exceeds ``tokens``, ``documents`` or ``attention`` (the sum of squared piece
     lengths). Pieces are dealt at random into groups of about ``group``, each packed in the memory of
-    one task; a group wastes room in its last sequences only. The input is kept once in the
-    checkpoint folder. Input columns with the names of the added ones are replaced.
+    one task; a group wastes room in its last sequences only. Rows that are equal in all columns are
+    copies of one piece: no sequence holds two of them. The input is kept once in the checkpoint
+    folder, and only its lengths pass through Python. Input columns with the names of the added ones
+    are replaced; an empty table gives an empty one.
     """
     pieces = kept(pieces.drop("sequence_id", "offset"))
     groups = max(1, -(-pieces.count() // group))
     names = [c for c in pieces.columns if "map<" not in dict(pieces.dtypes)[c]]
-    dealt = pieces.select(F.struct("*").alias("piece"), F.col("length"), F.xxhash64(F.lit(13), *names).alias("draw"))
-    dealt = dealt.withColumn("group", F.pmod("draw", F.lit(groups)))
+    numbered = pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row"))
+    dealt = numbered.select("row", "piece.length", F.xxhash64(F.lit(13), *[F.col("piece")[c] for c in names]).alias("draw"))
+    copy = F.row_number().over(Window.partitionBy("draw").orderBy("row")) - 1
+    dealt = dealt.withColumn("group", copy.cast("bigint") * groups + F.pmod("draw", F.lit(groups)))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("draw", kind="stable")
         sequence, offset = best_fit(rows["length"].to_numpy(), (tokens, documents, attention), weights, measure)
-        return pd.DataFrame({"piece": rows["piece"], "sequence_id": (rows["group"].to_numpy() << 32) + sequence, "offset": offset})
+        return pd.DataFrame({"of": rows["row"], "sequence_id": (rows["group"].to_numpy() << 32) + sequence, "offset": offset})
 
-    kind = dealt.schema["piece"].dataType.simpleString()
-    packed = dealt.groupBy("group").applyInPandas(pack, f"piece {kind}, sequence_id bigint, offset bigint")
-    return packed.select("piece.*", "sequence_id", "offset")
+    packed = dealt.groupBy("group").applyInPandas(pack, "of bigint, sequence_id bigint, offset bigint")
+    return numbered.join(packed, F.col("row") == F.col("of")).select("piece.*", "sequence_id", "offset")

@@ -1,6 +1,7 @@
 """Vector search, packing and token files against plain versions, on tables made up for the tests."""
 
 import os
+import random
 import tempfile
 import zlib
 
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from scenetrack.llm import multi_index, packing, token_files, voronoi_join
+from scenetrack.llm import multi_index, packing, token_files, tokens, voronoi_join
 from scenetrack.llm.tokens import Encoder
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -85,6 +86,30 @@ def test_the_packed_corpus_holds_the_tokens_of_every_document(spark):
         assert b"".join(rows[rows["doc_id"] == i]["ids"].map(bytes)) == ids
 
 
+def test_stages_keep_all_columns_and_copies_go_to_different_sequences(spark):
+    rows = [(i, f"text number {i} " * (1 + i % 40), "ab"[i % 2]) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").selectExpr(
+        "*", "'s' AS score", "doc_id AS size", "-1 AS target", "'c' AS copies", "doc_id + 1 AS copy", "7 AS links", "8 AS class_id")
+    given = {tuple(r) for r in docs.collect()}
+    assert {tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()} == given
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    taken = [tuple(r) for r in mixed.collect()]
+    assert mixed.columns == docs.columns and set(taken) <= given and len(taken) > len(set(taken))
+    packed = corpus_pipeline.pack(spark, mixed, "").toPandas()
+    assert len(packed) == len(taken) and packed["sequence_id"].nunique() < 20
+    assert not packed.duplicated(["sequence_id", "doc_id"]).any()
+
+
+def test_encoder_equals_the_tokenizer_on_random_signs_and_letters(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 3000)
+    plain, rng = Tokenizer.from_file(FILE), random.Random(3)
+    signs = "abcXYZΣσςéÉßẞİıſKǅﬁñÑ가日e\u0301\u030a.,;:!?'\"*$)-_ \t\n\r  012<|endoftext|>"
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 60))) for _ in range(4000)]
+    one = Encoder(FILE)
+    got = [ids for at in range(0, len(texts), 400) for ids in one.encode(texts[at:at + 400], 1)]
+    assert [np.frombuffer(b, "<u4").tolist() for b in got] == [plain.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+
+
 def test_attention_decides_between_sequences_with_equal_room_for_tokens(spark):
     pieces = spark.createDataFrame([(n,) for n in (2500, 2400, 1650, 800, 750, 40)], "length bigint")
     place = {r.length: r.sequence_id for r in packing.pack_pieces(pieces).collect()}

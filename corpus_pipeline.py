@@ -9,44 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scenetrack.llm import mixing, ngram_join, packing, queries
-from scenetrack.llm.sides import kept
 from scenetrack.session import new_run_dir
 
 
+def _wrapped(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage uses, with the whole row beside them, safe from columns that the stage adds."""
+    return docs.select(*used, F.struct("*").alias("_row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    return queries.scored_quality(spark, docs, sf_dir).where("score >= 0.3").select(docs.columns)
+    return queries.scored_quality(spark, _wrapped(docs, "doc_id", "text"), sf_dir).where("score >= 0.3").select("_row.*")
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without toxic passages."""
-    return queries.scored_toxicity(spark, docs, sf_dir).where("score < 0.7").select(docs.columns)
+    return queries.scored_toxicity(spark, _wrapped(docs, "doc_id", "text"), sf_dir).where("score < 0.7").select("_row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near copies or equal texts, the one of smallest ``doc_id``.
-
-    Rows are told apart by a number of their own, since a ``doc_id`` may be null or repeated.
-    """
-    rows = kept(docs.withColumn("_row", F.monotonically_increasing_id()))
-    found = ngram_join.similar_documents(rows, key="_row").withColumnRenamed("_row", "_found")
-    named = rows.select("_row", F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("same"))
-    # Texts without words have no near copies, but equal ones are copies all the same.
-    group = F.when(F.col("links") > 0, F.col("class_id")).otherwise(F.col("same"))
-    first = named.join(found, F.col("_row") == F.col("_found")).groupBy((F.col("links") > 0).alias("linked"), group.alias("group")).agg(
-        F.min(F.struct("unnamed", "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    """One row of each group of near copies or equal texts, the one of smallest ``doc_id``."""
+    return ngram_join.one_of_each(_wrapped(docs, "doc_id", "text")).select("_row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source weights ask for, up to twice."""
-    return mixing.repeated(mixing.mix_sources(docs)).select(docs.columns)
+    return mixing.repeated(mixing.mix_sources(_wrapped(docs, "doc_id", "text", "source"))).select("_row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces with their ids and places in sequences of 4096 tokens."""
-    pieces = packing.token_pieces(docs, queries.tokenizer_file())
-    return packing.pack_pieces(pieces, group=packing.GROUP_PIECES_WITH_IDS)
+    """Token pieces with their ids and places in sequences of 4096 tokens, copies of a document in different ones."""
+    return packing.pack_pieces(packing.token_pieces(docs, queries.tokenizer_file()))
 
 
 STAGES = [("quality", keep_good), ("toxicity", keep_civil), ("near_copies", keep_one_of_each), ("mix", mix), ("pack", pack)]

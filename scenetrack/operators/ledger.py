@@ -28,6 +28,7 @@ from scenetrack.functions.ordered import later_minimums
 
 KEY = ["granule_id", "source_granule_id"]
 WRITE_COLUMNS = ["seq", "granule_id", "source_granule_id", "attempt", "state", "job_info"]
+WRITE_ID = ["seq", "granule_id", "source_granule_id", "attempt", "state"]
 WRITE_SCHEMA = ("seq bigint, granule_id string, source_granule_id string, attempt int, state string, "
                 "job_info string")
 LEDGER_COLUMNS = ["granule_id", "source_granule_id", "state", "attempt", "seq",
@@ -55,9 +56,12 @@ def _annotated(writes: DataFrame) -> DataFrame:
 
 
 def prune_superseded(writes: DataFrame) -> DataFrame:
-    """Writes not removed by a later write of the same key; columns unchanged."""
-    cols = writes.columns
-    return _annotated(writes).filter(~F.col("_superseded")).select(*cols)
+    """Writes not removed by a later write of the same key; columns unchanged.
+
+    The ordered scan sees narrow rows; all other columns only meet its result.
+    """
+    kept = _annotated(writes.select(*WRITE_ID)).filter(~F.col("_superseded")).select(*WRITE_ID)
+    return writes.join(kept, WRITE_ID, "left_semi").select(*writes.columns)
 
 
 def _promoted(writes: DataFrame) -> DataFrame:
@@ -71,8 +75,9 @@ def _promoted(writes: DataFrame) -> DataFrame:
 def promote_failures(writes: DataFrame) -> DataFrame:
     """Surviving writes with failures refiled under SUCCESS when a later
     success exists; ``effective_seq`` is that success's seq."""
-    return _promoted(writes).select("seq", "granule_id", "source_granule_id", "attempt",
-                                    "state", "logged_state", "effective_seq", "job_info")
+    filed = _promoted(writes.select(*WRITE_ID)).withColumnRenamed("state", "filed_state").withColumnRenamed("logged_state", "state")
+    return writes.select(*WRITE_ID, "job_info").join(filed, WRITE_ID).select(
+        "seq", *KEY, "attempt", F.col("filed_state").alias("state"), F.col("state").alias("logged_state"), "effective_seq", "job_info")
 
 
 def _priority(logged_state: Column) -> Column:

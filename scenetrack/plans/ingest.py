@@ -334,7 +334,7 @@ _SCENES_COLS = ("batch_id, position, record_index, source_granule_id, granule_id
 
 CATALOG_SCENES_ONLY_SQL = f"SELECT {_SCENES_COLS} FROM ({CATALOG_SCENES_SQL})"
 
-_AUX_DAYS_SQL = """
+AUX_DAYS_SQL = """
 SELECT regexp_extract(key, '^lasrc_aux/LADS/([0-9]{4})/(VJ104ANC|VNP04ANC)\\.A([0-9]{7})', 3)
          AS day_token, count(DISTINCT key) AS aux_keys
 FROM aux_objects
@@ -346,7 +346,7 @@ GROUP BY 1
 
 AUX_READINESS_SQL = f"""
 WITH s AS (SELECT DISTINCT granule_id, acquisition_date FROM ({CATALOG_SCENES_SQL})),
-d AS ({_AUX_DAYS_SQL})
+d AS ({AUX_DAYS_SQL})
 SELECT s.granule_id, s.acquisition_date, coalesce(d.aux_keys, 0) AS aux_keys,
        coalesce(d.aux_keys, 0) > 0 AS ready
 FROM s LEFT JOIN d ON d.day_token = strftime(s.acquisition_date, '%Y%j')
@@ -404,7 +404,7 @@ SELECT s.acquisition_date, count(*) AS arrivals, count(DISTINCT s.granule_id) AS
 FROM s LEFT JOIN r ON r.granule_id = s.granule_id GROUP BY s.acquisition_date
 """
 
-_FREE_SQL = """
+FREE_SQL = """
 SELECT greatest(10000 - (SELECT count(*) FROM active_jobs WHERE job_queue = 'scene-mask-queue'
   AND status IN ('SUBMITTED', 'PENDING', 'RUNNABLE', 'STARTING', 'RUNNING')), 0)
 """
@@ -417,7 +417,7 @@ ready AS (
   FROM s JOIN r ON r.granule_id = s.granule_id AND r.ready
 )
 SELECT batch_id, position, record_index, granule_id, source_granule_id,
-       n <= ({_FREE_SQL}) AS admitted
+       n <= ({FREE_SQL}) AS admitted
 FROM ready
 """
 

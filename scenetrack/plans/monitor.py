@@ -17,6 +17,7 @@ from scenetrack.functions.ordered import global_rank
 from scenetrack.operators import jobs
 from scenetrack.operators import ledger as lg
 from scenetrack.operators import retry
+from scenetrack.plans.ledger import LOOKUP_ATTEMPTS_SQL
 from scenetrack.plans.outputs import write_partitioned, write_sides
 from scenetrack.session import new_run_dir
 from scenetrack.sources.tables import read_table
@@ -345,3 +346,18 @@ SELECT CAST(make_timestamp(a * 1000) AS DATE) AS day, job_queue, count(*) AS tri
        sum(CASE WHEN good THEN 0 ELSE (b - a) * vcpus END) / 3600000 AS lost_vcpu_hours
 FROM timed WHERE b >= a GROUP BY ALL
 """
+
+LOOKUP_JOB_DETAILS_SQL = f"""
+WITH d AS (
+  SELECT request_id, found,
+    CASE WHEN json_valid(job_info) AND json_type(job_info) = 'OBJECT' AND len(json_keys(job_info)) > 0 THEN job_info END AS j
+  FROM ({LOOKUP_ATTEMPTS_SQL})
+)
+SELECT request_id, CASE WHEN NOT found THEN 'not_found' WHEN j IS NULL THEN 'no_detail' ELSE 'detail' END AS outcome,
+  json_extract_string(j, '$.jobId') AS job_id,
+  CASE WHEN j IS NOT NULL THEN coalesce(json_array_length(j, '$.attempts'), 0) END AS job_attempts,
+  CASE WHEN j IS NOT NULL THEN coalesce(TRY_CAST(json_extract_string(j, '$.retryStrategy.attempts') AS INT), 1) END AS max_attempts,
+  TRY_CAST(json_extract_string(j, '$.container.exitCode') AS INT) AS exit_code,
+  CASE WHEN j IS NOT NULL THEN coalesce(json_extract_string(j, '$.statusReason'), '') END AS status_reason
+FROM d
+"""

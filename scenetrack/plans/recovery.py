@@ -139,9 +139,6 @@ def catch_up(spark: SparkSession, root: str, image: str = CURRENT_IMAGE, queue:
 
 # The same results as plain SQL over the raw tables, for tests.
 
-_FREE_SQL = """(SELECT greatest(10000 - count(*), 0) FROM active_jobs WHERE job_queue = 'scene-mask-queue'
-  AND status IN ('SUBMITTED', 'PENDING', 'RUNNABLE', 'STARTING', 'RUNNING'))"""
-
 RECOVER_MISSED_SCENES_SQL = f"""
 WITH s AS ({ingest_plans.CATALOG_SCENES_SQL}), r AS ({ingest_plans.AUX_READINESS_SQL}),
 m AS (
@@ -150,7 +147,7 @@ m AS (
   FROM s WHERE (granule_id, source_granule_id) NOT IN (SELECT (granule_id, source_granule_id) FROM ledger_writes) GROUP BY ALL
 ),
 d AS (
-  SELECT m.*, r.ready, row_number() OVER (PARTITION BY r.ready ORDER BY first) <= {_FREE_SQL} AS admitted
+  SELECT m.*, r.ready, row_number() OVER (PARTITION BY r.ready ORDER BY first) <= ({ingest_plans.FREE_SQL}) AS admitted
   FROM m JOIN r USING (granule_id)
 )
 SELECT granule_id, source_granule_id, arrivals, first_received,
@@ -197,6 +194,6 @@ i AS (
                    THEN json_extract_string(w.job_info, '$.container.image') END AS last_image
   FROM k JOIN ledger_writes w ON w.seq = k.done WHERE coalesce(k.submitted < k.done, true)
 )
-SELECT granule_id, source_granule_id, last_image, attempt, row_number() OVER (ORDER BY done) <= {_FREE_SQL} AS released
+SELECT granule_id, source_granule_id, last_image, attempt, row_number() OVER (ORDER BY done) <= ({ingest_plans.FREE_SQL}) AS released
 FROM i WHERE last_image IS DISTINCT FROM '{CURRENT_IMAGE}'
 """

@@ -12,6 +12,8 @@ from scenetrack.functions.ids import granule_acquisition_date
 from scenetrack.functions.ordered import global_rank
 from scenetrack.operators import admission, inventory, readiness, store, versions
 from scenetrack.operators import ledger as lg
+from scenetrack.plans.ingest import AUX_DAYS_SQL, FREE_SQL
+from scenetrack.plans.ledger import FOLD_LEDGER_SQL, granule_date_sql
 from scenetrack.plans.outputs import write_partitioned, write_sides
 from scenetrack.session import new_run_dir, path_exists
 from scenetrack.sources.object_trees import read_objects
@@ -40,7 +42,8 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 def export_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Object key and body of every ledger record, written partitioned by filed
     state; records with unparseable granule IDs go to rejects."""
-    out = store.export_ledger(lg.fold_ledger(_writes(spark, root)))
+    # Objects and rejects both come from one folded ledger.
+    out = store.export_ledger(lg.fold_ledger(_writes(spark, root)).checkpoint(eager=True))
     return write_partitioned(spark, "export", out.rows, "state", {"rejects": out.rejects})
 
 
@@ -164,3 +167,30 @@ def release_awaiting(spark: SparkSession, root: str, queue: str = DEFAULT_QUEUE,
                   F.lit(None).cast("string").alias("job_info")) \
         .write.parquet(f"{out}/ledger_writes")
     return result.select("granule_id", "source_granule_id", "awaiting_seq", "released")
+
+
+# The same results as plain SQL over the raw tables, for tests.
+
+RELEASE_AWAITING_SQL = f"""
+WITH k AS (
+  SELECT granule_id, source_granule_id, max(seq) AS awaiting_seq FROM ({FOLD_LEDGER_SQL})
+  GROUP BY granule_id, source_granule_id HAVING bool_and(state = 'AWAITING')
+)
+SELECT *, row_number() OVER (ORDER BY awaiting_seq, granule_id, source_granule_id) <= ({FREE_SQL}) AS released
+FROM k WHERE strftime({granule_date_sql()}, '%Y%j') IN (SELECT day_token FROM ({AUX_DAYS_SQL}))
+"""
+
+LEDGER_STORE_RECONCILE_SQL = f"""
+WITH e AS (
+  SELECT 'logs/state=' || lower(state) || '/platform=' || string_split(granule_id, '.')[2] || '/acquisition_date='
+    || strftime({granule_date_sql()}, '%Y-%m-%d') || '/granule_id=' || granule_id || '/source_granule_id=' || source_granule_id
+    || '/attempt=' || attempt || '.json' AS key
+  FROM ({FOLD_LEDGER_SQL}) WHERE {granule_date_sql()} IS NOT NULL
+),
+l AS (
+  SELECT DISTINCT key FROM log_inventory
+  WHERE dt = (SELECT max(dt) FROM log_inventory) AND is_latest AND NOT is_delete_marker AND starts_with(key, 'logs/')
+)
+SELECT coalesce(e.key, l.key) AS key, CASE WHEN l.key IS NULL THEN 'missing_in_store' ELSE 'extra_in_store' END AS side
+FROM e FULL JOIN l ON e.key = l.key WHERE e.key IS NULL OR l.key IS NULL
+"""

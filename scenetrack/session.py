@@ -40,7 +40,9 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
-    if not value:  # the warehouse is shared by all executors too
+    if not value and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if not value:  # one machine: any folder of its own will do
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         value = f"{warehouse}/_scenetrack_checkpoints"
         spark.sparkContext.setCheckpointDir(value)

@@ -3,6 +3,7 @@
 All bucket names, IDs and messages below are made up for the tests.
 """
 
+import itertools
 import json
 
 from scenetrack.operators import admission, ingest, jobs, readiness, retry
@@ -69,16 +70,17 @@ def test_readiness_needs_the_day_under_its_own_year(spark):
     assert got == {"d93": (2, True), "d94": (0, False), "d95": (0, False), "g2025": (0, False)}
 
 
-def test_capacity_is_strict(spark):
-    queues = spark.createDataFrame([("q",), ("idle",)], "queue_name string")
-    jobs_df = spark.createDataFrame([("q", "SUBMITTED")] * 7 + [("q", "RUNNING")] * 4
-                                    + [("q", "SUCCEEDED")], "job_queue string, status string")
-    below = {r.queue_name: r.below for r in readiness.queue_capacity(queues, jobs_df, 90).collect()}
-    assert below == {"q": True, "idle": True}
-    got = {r.queue_name: (r.active_count, r.below)
-           for r in readiness.queue_capacity(queues, jobs_df, 11).collect()}
-    assert got == {"q": (11, False), "idle": (0, True)}
-    assert readiness.free_slots(queues, jobs_df, "q", 5) == 0
+def test_a_queue_is_below_its_threshold_until_it_is_reached(spark):
+    """Each status counts as often as its place in the list says; unfinished ones make up the active jobs."""
+    statuses = ["SUBMITTED", "PENDING", "RUNNABLE", "STARTING", "RUNNING", "SUCCEEDED", "FAILED"]
+    listing = [(queue, status) for queue, shift in (("north", 0), ("south", 1), ("unlisted", 5)) for n, status in enumerate(statuses) for _ in range(n + shift)]
+    jobs_df = spark.createDataFrame(listing, "job_queue string, status string")
+    queues = spark.createDataFrame([("north",), ("south",), ("empty",)], "queue_name string")
+    active = {"north": 0 + 1 + 2 + 3 + 4, "south": 1 + 2 + 3 + 4 + 5, "empty": 0}
+    for threshold in (0, 1, 10, 11, 15, 16):
+        got = {r.queue_name: (r.active_count, r.below) for r in readiness.queue_capacity(queues, jobs_df, threshold).collect()}
+        assert got == {name: (n, n < threshold) for name, n in active.items()}
+        assert all(readiness.free_slots(queues, jobs_df, name, threshold) == max(threshold - n, 0) for name, n in active.items())
 
 
 def test_admission_keeps_arrival_order(spark):
@@ -87,18 +89,17 @@ def test_admission_keeps_arrival_order(spark):
     assert {i for i, a in got.items() if a} == {7, 8, 9}
 
 
-def test_job_environment_round_trip(spark):
-    items = spark.createDataFrame([("tile-a", "scene-a", 7, None), ("tile-a", "scene-a", 7, "dbg"),
-                                   ("tile-a", "", 0, "")],
-                                  "granule_id string, source_granule_id string, attempt int, debug_bucket string")
-    got = [(r.job_name, [(e.name, e.value) for e in r.environment])
-           for r in admission.submission_manifest(items, "q", "d", "out").collect()]
-    assert got == [
-        ("tile-a_7", [("OUTPUT_BUCKET", "out"), ("GRANULE_ID", "tile-a"), ("ATTEMPT", "7"),
-                    ("SOURCE_GRANULE_ID", "scene-a")]),
-        ("tile-a_7", [("OUTPUT_BUCKET", "out"), ("GRANULE_ID", "tile-a"), ("ATTEMPT", "7"),
-                    ("DEBUG_BUCKET", "dbg"), ("SOURCE_GRANULE_ID", "scene-a")]),
-        ("tile-a_0", [("OUTPUT_BUCKET", "out"), ("GRANULE_ID", "tile-a"), ("ATTEMPT", "0")])]
+def test_job_requests_carry_every_kind_of_work_item(spark):
+    """All combinations of optional fields, against the rules written in plain Python."""
+    rows = list(itertools.product(["a.b.c", "plain"], [None, "", "S2 x"], [0, 41], [None, "", " "]))
+    items = spark.createDataFrame(rows, "granule_id string, source_granule_id string, attempt int, debug_bucket string")
+
+    def expected(granule, source, attempt, debug):
+        always = [("OUTPUT_BUCKET", "results"), ("GRANULE_ID", granule), ("ATTEMPT", str(attempt))]
+        return granule.replace(".", "-") + f"_{attempt}", always + [(n, v) for n, v in (("DEBUG_BUCKET", debug), ("SOURCE_GRANULE_ID", source)) if v]
+
+    requests = admission.submission_manifest(items, "north", "definition", "results").collect()
+    assert sorted((r.job_name, [(e.name, e.value) for e in r.environment]) for r in requests) == sorted(expected(*row) for row in rows)
 
 
 def test_requeue_raises_attempts_and_rejects_bad_bodies(spark):

@@ -10,6 +10,7 @@ from ledger_model import replay
 from scenetrack.operators import ledger as lg
 from scenetrack.operators import store
 from scenetrack.plans import ledger as ledger_plans
+from scenetrack.plans import monitor
 from scenetrack.plans import store as plans
 from scenetrack.sources.object_trees import write_objects
 from scenetrack.sources.tables import read_table
@@ -121,3 +122,10 @@ def test_of_files_that_hold_one_record_the_shortest_path_counts(spark):
     objects = spark.createDataFrame([(key.format(day, n), body.format(state)) for day, n, state in names], "key string, body string")
     got = store.restored(store.import_ledger(objects.selectExpr("*", "current_timestamp() AS last_modified")).rows).collect()
     assert [(r.attempt, r.logged_state) for r in got] == [(0, "FIRST")]
+
+
+def test_release_reconciliation_and_stored_details_match_sql(spark, odd, medium):
+    for folder in (odd, medium):
+        assert assert_same(plans.release_awaiting(spark, folder), folder, plans.RELEASE_AWAITING_SQL) > 0
+        assert assert_same(plans.ledger_store_reconcile(spark, folder), folder, plans.LEDGER_STORE_RECONCILE_SQL) > 0
+        assert assert_same(monitor.lookup_job_details(spark, folder), folder, monitor.LOOKUP_JOB_DETAILS_SQL) > 0

@@ -48,7 +48,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     reach it, so a source misses its target by half a document at most. A null text has size 0;
     null is a source of its own; rows with equal keys are taken together. Input columns with the
     names of the added ones are replaced. Texts are never shuffled: a source's random order is
-    cut at one value, which the documents are then compared with.
+    cut at one value, which the documents are then compared with. Texts of any length count whole, and
+    an empty table gives an empty one.
     """
     added = ("size", "source_size", "target", "copies")
     own = [c for c in docs.columns if c not in added]

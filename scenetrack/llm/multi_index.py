@@ -45,6 +45,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cent
     clustered vectors a few hundredths do, while vectors without any structure need about half for
     a recall of 0.95. Null or zero vectors, those with null or non-finite components and those of an
     unusual length take no part. A repeated id is searched once as a query; as data each row counts.
+    Other columns are not carried, and without vectors or queries nothing is found.
     """
     usable = lambda df: df.select("vec_id", "vector").where(finite(F.col("vector")) & F.exists("vector", lambda x: x != 0))
     data = same_length(usable(vectors))

@@ -162,6 +162,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     probability ``recall``, closer ones more surely. Null texts and texts without words have no
     links, nor have documents with a null key, whose class is null. Keys are integers and should be
     unique; a repeated one keeps its rows. An empty table gives an empty one.
+    Whole texts count, however long, and other columns are not carried.
 
     Buckets of more than ``BLOCK`` classes are compared block by block, in as many tasks as needed.
     """

@@ -156,7 +156,8 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Add ``score``, the probability that the whole text is a good one. Null texts count as empty.
 
-    An input column named ``score`` is replaced.
+    An input column named ``score`` is replaced. Whole texts count, however long; repeated rows are
+    scored alike, and an empty table gives an empty one.
     """
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -34,7 +34,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_i
     ``folder`` is new and on storage that all executors share. A null text is empty; documents with
     a null key come first, and repeated keys follow each other. A task writes under a name of its
     own and renames the files at its end, so a repeated or lost task leaves whole files. Ids beyond
-    ``bits`` raise an error.
+    ``bits`` raise an error. Texts are never cut, so a task needs memory in proportion to its longest
+    one. Other columns are not written, and an empty table gives files without documents.
     """
     width = np.dtype(f"<u{bits // 8}")
 

@@ -161,12 +161,13 @@ def _best(found: list[list[tuple[float, int, int]]]) -> np.ndarray:
     return np.array([max((s for s, _, _ in f), default=0.0) for f in found])
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, least_documents: int = 3) -> ToxicityModel:
     """A model from a bounded table of ``text`` and ``label`` (1: toxic).
 
     Words are weighed on all rows. The law of clean text and the calibration come from rows scored
     with the words of other rows, so they hold for unseen documents. Without both labels no word
-    counts and every score is low.
+    counts and every score is low. Stems in fewer than ``least_documents`` toxic texts say too little
+    about others and don't count.
     """
     rows = kept(labelled.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")))
     documents = kept(different(rows))
@@ -176,7 +177,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     cells = [F.sum(F.when((F.col("fold") == f) & (F.col("label") == y), F.col("times")).otherwise(0)).alias(f"n{f}_{y}")
              for f in range(FOLDS) for y in (0, 1)]
     counted = documents.select("fold", "label", F.inline("stems")).groupBy("stem").agg(*cells, F.sum("label").alias("toxic"))
-    counted = counted.where("toxic >= 3").drop("toxic").toPandas().sort_values("stem", key=lambda c: c.astype("uint64"))
+    counted = counted.where(F.col("toxic") >= least_documents).drop("toxic").toPandas().sort_values("stem", key=lambda c: c.astype("uint64"))
     stems = counted["stem"].to_numpy().astype(np.uint64)
     counts = counted.iloc[:, 1:].to_numpy(dtype=float).reshape(-1, FOLDS, 2)
     model = word_odds(stems, counts.sum(1), sizes.sum(0))
@@ -206,6 +207,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", si
 
     A passage has the places of its first and last word and its own score; those of ``significant``
     at least are listed. Null texts count as empty. Input columns with these names are replaced.
+    Whole texts count, however long; repeated rows are scored alike, and an empty table gives an empty one.
     """
     @F.pandas_udf("struct<score: double, passages: array<struct<first: int, last: int, score: double>>>")
     def score(texts: pd.Series) -> pd.DataFrame:

@@ -45,6 +45,8 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots
     query_id, rank from 1, vec_id and score; ties go to the smaller id. ``pivots`` are fitted on
     ``sample`` rows at most; they decide how much is copied, never what is found. Null or empty
     vectors, those with null or non-finite components and those of an unusual length take no part.
+    A repeated id counts once per row as data. Other columns are not carried, and without vectors or
+    queries nothing is found.
     """
     usable = lambda df: df.select("vec_id", F.col("vector").cast("array<double>").alias("vector")).where(finite(F.col("vector")))
     data = same_length(usable(vectors))

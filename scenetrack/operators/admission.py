@@ -8,13 +8,34 @@ from pyspark.sql import functions as F
 from scenetrack.functions.ids import job_name
 from scenetrack.functions.ordered import global_rank
 
+# Share of all rows sorted on each side of the last admitted one.
+SELECTION_MARGIN = 0.001
+
 
 def admit_first(rows: DataFrame, order: list[str], k: int, flag: str = "admitted") -> DataFrame:
-    """Flag the first ``k`` rows in ``order`` (a total order) true, the rest false."""
+    """Flag the first ``k`` rows in ``order`` (a total order) true, the rest false.
+
+    Quantiles of the first column enclose the k-th row. Rows before and after them are counted,
+    and only those between are sorted.
+    """
     if k <= 0:
         return rows.withColumn(flag, F.lit(False))
-    ranked = global_rank(rows, [F.col(c) for c in order], name="_rank")
-    return ranked.withColumn(flag, F.col("_rank") <= k).drop("_rank")
+    rows, first = rows.checkpoint(eager=True), F.col(order[0])
+    n, known = rows.select(F.count(F.lit(1)), F.count(first)).first()
+    if k >= n:
+        return rows.withColumn(flag, F.lit(True))
+    nulls, left = n - known, k
+    part = F.when(first.isNull(), "between").otherwise("after")  # nulls come first
+    if k > nulls:
+        share = (k - nulls) / known
+        shares = [max(share - SELECTION_MARGIN, 0.0), min(share + SELECTION_MARGIN, 1.0)]
+        bounds = rows.select(F.percentile_approx(first, shares, int(10 / SELECTION_MARGIN)).cast("array<string>")).first()[0]
+        low, high = [F.lit(b).cast(rows.schema[order[0]].dataType) for b in bounds]
+        part = F.when(first.isNull() | (first < low), "before").when(first > high, "after").otherwise("between")
+        left -= rows.filter(part == "before").count()
+    ranked = global_rank(rows.filter(part == "between"), [F.col(c) for c in order], name="_rank")
+    return (rows.filter(part != "between").withColumn(flag, part == "before")
+            .unionByName(ranked.withColumn(flag, F.col("_rank") <= left).drop("_rank")))
 
 
 def environment(granule_id: Column, attempt: Column, debug_bucket: Column,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenetrack.constants import DEFAULT_LEDGER_BUCKET, DEFAULT_LEDGER_PREFIX, INVENTORY_KEEP_DAYS
+from scenetrack.constants import DEFAULT_LEDGER_BUCKET, DEFAULT_LEDGER_PREFIX
 from scenetrack.functions.times import date_midnight
 
 LISTING_COLUMNS = ["bucket", "key", "version_id", "is_latest", "is_delete_marker",
@@ -129,29 +129,15 @@ def next_label(dt: Column) -> Column:
     return F.date_format(ts + F.expr("INTERVAL 1 DAY"), "yyyy-MM-dd-HH-mm")
 
 
-def snapshot_inventory(objects: DataFrame, listing: DataFrame, label: str | None = None,
-                       bucket: str = DEFAULT_LEDGER_BUCKET,
-                       prefix: str = DEFAULT_LEDGER_PREFIX,
-                       keep_days: int = INVENTORY_KEEP_DAYS) -> DataFrame:
-    """Add a listing of the objects under ``prefix`` labelled ``label`` and keep
-    ``keep_days`` daily labels (the new one included).
-
-    Without ``label`` the new label is one day after the newest existing one.
-    """
-    if label is None:
-        new = next_label(listing.select(F.max("dt")).scalar())
-    else:
-        new = F.lit(label)
-    new_day = F.to_date(F.substring(new, 1, 10))
-    kept = listing.filter(
-        F.to_date(F.substring("dt", 1, 10)) >= F.date_sub(new_day, keep_days - 1))
-    added = objects.filter(F.col("key").startswith(prefix.rstrip("/") + "/")).select(
+def new_listing(objects: DataFrame, label: Column, bucket: str = DEFAULT_LEDGER_BUCKET,
+                prefix: str = DEFAULT_LEDGER_PREFIX) -> DataFrame:
+    """A listing labelled ``label`` of the objects under ``prefix``."""
+    return objects.filter(F.col("key").startswith(prefix.rstrip("/") + "/")).select(
         F.lit(bucket).alias("bucket"),
         "key",
         F.lit(None).cast("string").alias("version_id"),
         F.lit(True).alias("is_latest"),
         F.lit(False).alias("is_delete_marker"),
         F.col("last_modified").alias("last_modified_date"),
-        new.alias("dt"),
+        label.alias("dt"),
     )
-    return kept.select(*LISTING_COLUMNS).unionByName(added)

@@ -10,10 +10,10 @@ cleans the key across all of its attempts:
   retryable, each overwriting the success record of its attempt).
 
 Several states may coexist in one key, and transitions are never validated.
-The set-at-a-time equivalent computes, for every write, the first later
-SUBMITTED, terminal and SUCCESS write of its key (a skew-safe ordered scan),
-drops and refiles accordingly, and keeps the last record per
-(key, state, attempt) with a single aggregation.
+The set-at-a-time equivalent takes the last SUBMITTED, outcome and success of
+each key from one aggregation and drops what they supersede. A skew-safe
+ordered scan finds the success that refiled each failure, and a last
+aggregation keeps the newest record per (key, state, attempt).
 """
 
 from __future__ import annotations
@@ -41,35 +41,43 @@ def _with_logged_state(writes: DataFrame) -> DataFrame:
     return writes.withColumn("logged_state", F.col("state"))
 
 
-def _annotated(writes: DataFrame) -> DataFrame:
-    """Writes with the seq of the first later SUBMITTED, terminal and SUCCESS
-    write of the same key, and a flag for writes that are superseded."""
-    state = F.col("state")
-    a = later_minimums(writes, KEY, "seq", {
-        "next_submitted": state == SUBMITTED,
-        "next_terminal": state.isin(TERMINAL),
-        "next_success": state == SUCCESS,
-    })
-    superseded = (((state == AWAITING) & F.col("next_submitted").isNotNull())
-                  | ((state == SUBMITTED) & F.col("next_terminal").isNotNull()))
-    return a.withColumn("_superseded", superseded)
+def _last_writes(writes: DataFrame) -> DataFrame:
+    """Per key, the seq of its last SUBMITTED, outcome and success, and of its first failure."""
+    def seq_of(*states: str) -> Column:
+        return F.when(F.col("state").isin(*states), F.col("seq"))
+    return writes.groupBy(*KEY).agg(
+        F.max(seq_of(SUBMITTED)).alias("_last_submitted"), F.max(seq_of(*TERMINAL)).alias("_last_outcome"),
+        F.max(seq_of(SUCCESS)).alias("_last_success"), F.min(seq_of(*FAILURES)).alias("_first_failure"))
+
+
+def _superseded() -> Column:
+    later = F.when(F.col("state") == AWAITING, F.col("_last_submitted")).when(F.col("state") == SUBMITTED, F.col("_last_outcome"))
+    return F.coalesce(later > F.col("seq"), F.lit(False))
 
 
 def prune_superseded(writes: DataFrame) -> DataFrame:
     """Writes not removed by a later write of the same key; columns unchanged.
 
-    The ordered scan sees narrow rows; all other columns only meet its result.
+    Outcomes are never removed, so they and their job details aren't shuffled.
     """
-    kept = _annotated(writes.select(*WRITE_ID)).filter(~F.col("_superseded")).select(*WRITE_ID)
-    return writes.join(kept, WRITE_ID, "left_semi").select(*writes.columns)
+    is_open = F.col("state").isin(AWAITING, SUBMITTED)
+    still_open = writes.filter(is_open).join(_last_writes(writes), KEY).filter(~_superseded())
+    return writes.filter(~is_open).unionByName(still_open.select(*writes.columns))
 
 
 def _promoted(writes: DataFrame) -> DataFrame:
-    a = _annotated(_with_logged_state(writes)).filter(~F.col("_superseded"))
-    promote = F.col("state").isin(FAILURES) & F.col("next_success").isNotNull()
-    return (a.withColumn("effective_seq", F.when(promote, F.col("next_success"))
-                         .otherwise(F.col("seq")))
-             .withColumn("state", F.when(promote, F.lit(SUCCESS)).otherwise(F.col("state"))))
+    """Surviving writes with the state they are filed under and the seq that filed them there.
+
+    Only a failure with a later success needs the next one's seq, so the ordered scan reads
+    just these failures and the successes that can follow one.
+    """
+    kept = _with_logged_state(writes).join(_last_writes(writes), KEY).filter(~_superseded())
+    refiled = F.coalesce(F.col("state").isin(FAILURES) & (F.col("seq") < F.col("_last_success")), F.lit(False))
+    follows = (F.col("state") == SUCCESS) & (F.col("seq") > F.col("_first_failure"))
+    columns = _with_logged_state(writes).columns
+    scanned = later_minimums(kept.filter(refiled | follows).select(*columns), KEY, "seq", {"effective_seq": F.col("state") == SUCCESS})
+    return (kept.filter(~refiled).select(*columns, F.col("seq").alias("effective_seq"))
+            .unionByName(scanned.filter(F.col("state").isin(FAILURES)).withColumn("state", F.lit(SUCCESS))))
 
 
 def promote_failures(writes: DataFrame) -> DataFrame:
@@ -108,8 +116,8 @@ def fold(writes: DataFrame, carry: list[str] | None = None) -> DataFrame:
     won = p.groupBy(*KEY, "state", "attempt").agg(F.max_by(record, order).alias("_w"))
     winners = won.select(*KEY, "state", "attempt", "_w.seq", "_w.logged_state", "_w._orig_seq",
                          "_w._orig_state", *[F.col(f"_w.{c}") for c in carry])
-    bodies = w.select(*KEY, "attempt", F.col("seq").alias("_orig_seq"),
-                      F.col("state").alias("_orig_state"), "job_info")
+    bodies = w.filter(F.col("job_info").isNotNull()).select(
+        *KEY, "attempt", F.col("seq").alias("_orig_seq"), F.col("state").alias("_orig_state"), "job_info")
     out = winners.join(bodies, [*KEY, "attempt", "_orig_seq", "_orig_state"], "left")
     return out.select(*KEY, "state", "attempt", "seq", "logged_state", "job_info", "_orig_seq",
                       *carry)

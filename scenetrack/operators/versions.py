@@ -25,7 +25,7 @@ def day_part(granule_id: Column) -> Column:
                       F.lit("none"))
 
 
-def _manifest(spark: SparkSession, ledger_dir: str, before: int) -> tuple[int, dict[str, str]]:
+def manifest(spark: SparkSession, ledger_dir: str, before: int) -> tuple[int, dict[str, str]]:
     """The newest complete version before ``before`` and its day -> folder map.
 
     The map has one entry per acquisition day, so it is small.
@@ -39,6 +39,12 @@ def _manifest(spark: SparkSession, ledger_dir: str, before: int) -> tuple[int, d
     return -1, {}
 
 
+def write_manifest(spark: SparkSession, version: str, days: dict[str, str]) -> None:
+    """Complete the version in folder ``version``: from now on it is the newest."""
+    spark.createDataFrame(sorted(days.items()), "day string, path string") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{version}/_manifest")
+
+
 def _ledger_of(spark: SparkSession, paths: list[str], seq: str = "bigint") -> DataFrame:
     if not paths:
         return lg.fold_ledger(spark.createDataFrame([], lg.WRITE_SCHEMA.replace("seq bigint", f"seq {seq}")))
@@ -47,12 +53,12 @@ def _ledger_of(spark: SparkSession, paths: list[str], seq: str = "bigint") -> Da
 
 def latest_version(spark: SparkSession, ledger_dir: str) -> int:
     """Number of the newest complete version, -1 when there is none."""
-    return _manifest(spark, ledger_dir, 1 << 62)[0]
+    return manifest(spark, ledger_dir, 1 << 62)[0]
 
 
 def current_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The newest complete ledger version below ``ledger_dir``."""
-    _, days = _manifest(spark, ledger_dir, 1 << 62)
+    _, days = manifest(spark, ledger_dir, 1 << 62)
     return _ledger_of(spark, sorted(days.values()))
 
 
@@ -66,7 +72,7 @@ def publish_merge(spark: SparkSession, ledger_dir: str, writes: DataFrame, batch
     keys whose new writes are not the latest ones are refolded from it. If the log
     is partitioned by ``_day`` as well, only the days of the batch are read.
     """
-    _, days = _manifest(spark, ledger_dir, batch_id)
+    _, days = manifest(spark, ledger_dir, batch_id)
     tagged = writes.withColumn(DAY, day_part(F.col("granule_id")))
     touched = [r[0] for r in tagged.select(DAY).distinct().collect()]
     old = _ledger_of(spark, sorted(days[d] for d in touched if d in days), dict(writes.dtypes)["seq"])
@@ -80,5 +86,4 @@ def publish_merge(spark: SparkSession, ledger_dir: str, writes: DataFrame, batch
         .write.mode("overwrite").partitionBy(DAY).parquet(f"{out}/data")
     for d in touched:
         days[d] = f"{out}/data/{DAY}={d}"
-    spark.createDataFrame(sorted(days.items()), "day string, path string") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{out}/_manifest")
+    write_manifest(spark, out, days)

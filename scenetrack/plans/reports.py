@@ -8,9 +8,12 @@ raw tables; the tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scenetrack.constants import INVENTORY_KEEP_DAYS
 from scenetrack.operators import inventory as inv
-from scenetrack.plans.outputs import write_partitioned
+from scenetrack.session import new_run_dir
+from scenetrack.sources import listings
 from scenetrack.sources.tables import read_table
 
 
@@ -60,11 +63,16 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_inventory(spark: SparkSession, root: str, label: str | None = None) -> DataFrame:
-    """Today's listing of the ledger prefix added to the kept daily listings,
-    written as a new listing version partitioned by ``dt``."""
-    listing = inv.snapshot_inventory(read_table(spark, root, "ledger_objects"),
-                                     _listing(spark, root), label=label)
-    return write_partitioned(spark, "listing", listing, "dt")
+    """Today's listing of the ledger prefix added to the kept daily listings.
+
+    The table of listings starts from ``log_inventory``; adding to it writes only the new day.
+    """
+    table, existing = new_run_dir(spark, "listing"), _listing(spark, root)
+    new = F.lit(label) if label else inv.next_label(existing.select(F.max("dt")).scalar())
+    oldest = F.date_sub(F.to_date(F.substring(new, 1, 10)), INVENTORY_KEEP_DAYS - 1)
+    listings.add_listings(spark, table, existing.filter(F.to_date(F.substring("dt", 1, 10)) >= oldest))
+    listings.add_listings(spark, table, inv.new_listing(read_table(spark, root, "ledger_objects"), new))
+    return listings.read_listings(spark, table)
 
 
 # Live ledger objects of the newest listing, parsed from their keys.

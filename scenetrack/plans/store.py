@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenetrack.constants import (DEFAULT_JOB_DEFINITION, DEFAULT_LEDGER_PREFIX,
@@ -19,6 +21,9 @@ from scenetrack.session import new_run_dir, path_exists
 from scenetrack.sources.object_trees import read_objects
 from scenetrack.sources.tables import read_table
 
+# Up to this many granules are looked up by a filter of the scan.
+FEW_GRANULES = 100
+
 
 def _writes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ledger_writes")
@@ -26,8 +31,12 @@ def _writes(spark: SparkSession, root: str) -> DataFrame:
 
 def publish(ledger: DataFrame, path: str, prefix: str = DEFAULT_LEDGER_PREFIX) -> None:
     """Write a ledger version: the table and its object export, both
-    partitioned by filed state, plus rejects, below a new folder ``path``."""
-    ledger.write.mode("errorifexists").partitionBy("state").parquet(f"{path}/ledger")
+    partitioned by filed state, plus rejects, below a new folder ``path``.
+
+    The table is sorted by scene key and has Bloom filters on granules, for point lookups."""
+    (ledger.repartitionByRange("state", *lg.KEY).sortWithinPartitions("state", *lg.KEY)
+     .write.mode("errorifexists").partitionBy("state")
+     .option("parquet.bloom.filter.enabled#granule_id", "true").parquet(f"{path}/ledger"))
     export = store.export_ledger(ledger, prefix)
     export.rows.write.mode("errorifexists").partitionBy("state").parquet(f"{path}/export")
     export.rejects.write.mode("errorifexists").parquet(f"{path}/rejects")
@@ -39,6 +48,24 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/ledger").select(*lg.LEDGER_COLUMNS)
 
 
+def lookup_published(spark: SparkSession, path: str, requests: DataFrame) -> DataFrame:
+    """``lookup_attempts`` against a published ledger.
+
+    A few requests name their granules to the Parquet reader, which then skips row groups by
+    their bounds and Bloom filters. Many requests are joined with the whole ledger.
+    """
+    ledger = read_published(spark, path)
+    granules = [r[0] for r in requests.select("granule_id").distinct().limit(FEW_GRANULES + 1).collect()]
+    if len(granules) <= FEW_GRANULES:
+        ledger = ledger.filter(any_of("granule_id", granules))
+    return lg.lookup_attempts(requests, ledger)
+
+
+def any_of(column: str, values: list) -> Column:
+    """Whether ``column`` is one of ``values``; long IN lists reach the Parquet reader only as a range, these don't."""
+    return reduce(Column.__or__, [F.col(column) == F.lit(v) for v in values], F.lit(False))
+
+
 def export_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Object key and body of every ledger record, written partitioned by filed
     state; records with unparseable granule IDs go to rejects."""

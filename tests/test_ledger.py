@@ -88,6 +88,19 @@ def test_merge_refolds_late_keys_from_the_log(spark):
     assert {tuple(r) for r in merged.collect()} == replay(rows)
 
 
+def test_only_refiled_failures_and_successes_are_scanned_in_order(spark, monkeypatch):
+    rows = [(1, "g", "s", 0, "SUBMITTED", None), (2, "g", "s", 0, "FAILURE_RETRYABLE", "{}"), (3, "g", "s", 1, "SUCCESS", "{}"),
+            (4, "g", "s", 2, "FAILURE_RETRYABLE", "{}"), (5, "h", "s", 0, "SUCCESS", "{}"), (6, "h", "s", 1, "FAILURE_NONRETRYABLE", "{}")]
+    scanned, scan = [], lg.later_minimums
+
+    def watched(df, *args):
+        scanned.extend(r.seq for r in df.collect())
+        return scan(df, *args)
+    monkeypatch.setattr(lg, "later_minimums", watched)
+    assert {tuple(r) for r in lg.fold_ledger(_histories(spark, rows)).collect()} == replay(rows)
+    assert sorted(scanned) == [2, 3]
+
+
 def test_fold_matches_sql(spark, medium):
     assert_same(plans.fold_ledger(spark, medium), medium, plans.FOLD_LEDGER_SQL,
                 json_cols=("job_info",))

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from scenetrack.functions import ordered
+from scenetrack.operators import admission
 
 
 def _rows(n_hot=3000, n_cold=6000, seed=3):
@@ -50,6 +51,19 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert [r.v for r in got] == sorted(r.v for r in got)
 
 
+def test_first_rows_are_selected_by_sorting_few(spark, monkeypatch):
+    rnd = random.Random(5)
+    rows = [(i, None if i % 50 == 0 else rnd.randrange(4000)) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "id long, v long").selectExpr("id", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, v / 1000) AS at")
+    in_order = [i for i, _ in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0]))]
+    sizes, rank = [], admission.global_rank
+    monkeypatch.setattr(admission, "global_rank", lambda part, *a, **k: (sizes.append(part.count()), rank(part, *a, **k))[1])
+    for k in (1, 399, 400, 7777, 19_999, 20_000, 30_000):
+        got = {r.id for r in admission.admit_first(df, ["at", "id"], k).collect() if r.admitted}
+        assert got == set(in_order[:k])
+    assert len(sizes) == 5 and max(sizes) <= 400  # 400 rows without a time; nothing is sorted where every row fits
+
+
 def test_replayed_stream_batch_keeps_its_first_outputs(spark, tmp_path):
     from scenetrack.streaming.jobs import _once
     calls = []

@@ -1,8 +1,11 @@
 """Listing reports against plain SQL over the raw tables."""
 
+import os
+
 from compare import assert_same
 
 from scenetrack.plans import reports
+from scenetrack.sources import listings
 
 
 def test_state_summary_matches_sql(spark, medium):
@@ -56,3 +59,24 @@ def test_approx_summary_stays_within_five_percent_on_large_groups(spark):
     approx = {r.state: r.granules for r in inv.approx_state_summary(events).collect()}
     for state, n in exact.items():
         assert abs(approx[state] - n) <= 0.05 * n
+
+
+def test_a_new_listing_leaves_the_others_untouched(spark, tmp_path):
+    def rows(label, *keys):
+        return spark.createDataFrame([("b", k, None, True, False, None, label) for k in keys],
+                                     "bucket string, key string, version_id string, is_latest boolean, "
+                                     "is_delete_marker boolean, last_modified_date timestamp_ntz, dt string")
+    table = str(tmp_path / "listings")
+    for day in range(1, 15):
+        listings.add_listings(spark, table, rows(f"2024-03-{day:02d}-01-00", "a", f"k{day}"))
+    before = listings.labels(spark, table)
+    assert len(before) == 14
+    written = {os.path.join(d, f) for d, _, files in os.walk(table) for f in files}
+    listings.add_listings(spark, table, rows("2024-03-15-01-00", "a"))
+    after = listings.labels(spark, table)
+    assert {k: v for k, v in after.items() if k in before} == {k: v for k, v in before.items() if k != "2024-03-01-01-00"}
+    new = {os.path.join(d, f) for d, _, files in os.walk(table) for f in files} - written
+    assert {part for path in new for part in path.split(os.sep) if part.startswith("label=")} == {"label=2024-03-15-01-00"}
+    got = sorted((r.dt, r.key) for r in listings.read_listings(spark, table).collect())
+    assert got == sorted([(f"2024-03-{d:02d}-01-00", k) for d in range(2, 15) for k in ("a", f"k{d}")] + [("2024-03-15-01-00", "a")])
+    assert [r.key for r in listings.read_listings(spark, table, "2024-03-15-01-00").collect()] == ["a"]

@@ -129,3 +129,30 @@ def test_release_reconciliation_and_stored_details_match_sql(spark, odd, medium)
         assert assert_same(plans.release_awaiting(spark, folder), folder, plans.RELEASE_AWAITING_SQL) > 0
         assert assert_same(plans.ledger_store_reconcile(spark, folder), folder, plans.LEDGER_STORE_RECONCILE_SQL) > 0
         assert assert_same(monitor.lookup_job_details(spark, folder), folder, monitor.LOOKUP_JOB_DETAILS_SQL) > 0
+
+
+def test_few_lookups_skip_most_row_groups(spark, tmp_path):
+    path = str(tmp_path / "version")
+    ledger = spark.range(60_000).selectExpr(
+        "concat('G', lpad(cast(id * 7919 % 60000 AS string), 6, '0')) AS granule_id", "'s' AS source_granule_id", "'SUCCESS' AS state",
+        "0 AS attempt", "id AS seq", "'SUCCESS' AS logged_state", "cast(id AS string) AS job_info")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("parquet.block.size", "20000")
+    try:
+        plans.publish(ledger, path)
+    finally:
+        hadoop.unset("parquet.block.size")
+    requests = spark.createDataFrame([(1, "G000123", "s", 0), (2, "G059999", "s", 0), (3, "G000123x", "s", 0), (4, None, "s", 0)],
+                                     "request_id long, granule_id string, source_granule_id string, attempt int")
+    got = {r.request_id: r.found for r in plans.lookup_published(spark, path, requests).collect()}
+    assert got == {1: True, 2: True, 3: False, 4: False}
+    assert _rows_read(plans.read_published(spark, path).filter(plans.any_of("granule_id", ["G000123", "G059999", "G000123x"]))) < 12_000
+    many = ledger.selectExpr("seq AS request_id", "granule_id", "source_granule_id", "attempt").filter("request_id < 500")
+    assert plans.lookup_published(spark, path, many).filter("found").count() == 500
+
+
+def _rows_read(df):
+    """Rows that the Parquet reader of a plan without shuffles hands on."""
+    run = df._jdf.queryExecution()
+    run.toRdd().count()
+    return run.executedPlan().collectLeaves().apply(0).metrics().apply("numOutputRows").value()

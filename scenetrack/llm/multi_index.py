@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from scenetrack.llm.vectors import (DATA_ROWS, QUERY_ROWS, SAMPLE_ROWS, centroids, deal, dealt, finite,
+from scenetrack.llm.vectors import (DATA_ROWS, SAMPLE_ROWS, centroids, deal, dealt, finite,
                                     same_length, sample_matrix, search_blocks, squared_distances)
 
 
@@ -83,12 +83,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cent
         return pd.Series(found)
 
     asked = usable(queries).where(F.size("vector") == width).dropDuplicates(["vec_id"])
-    number = asked.count()
-    chunks = max(1, -(-number // QUERY_ROWS))
-    asked = asked.repartition(max(1, -(-number // 64)), "vec_id")  # walks through cells are long for small rows
-    asked = asked.select(F.col("vec_id").alias("query_id"), "vector", wanted("vector").alias("wanted"),
-                         F.pmod(F.xxhash64(F.lit(11), "vec_id"), F.lit(chunks)).cast("int").alias("chunk"))
+    asked = asked.repartition(max(1, -(-asked.count() // 64)), "vec_id")  # walks through cells are long for small rows
+    asked = asked.select(F.col("vec_id").alias("query_id"), "vector", wanted("vector").alias("wanted"))
     data = data.withColumn("block", dealt("part", "vec_id", first, span))
     rough = lambda q, x: squared_distances(q, x)
     exact = lambda q, x: np.sqrt(((x - q) ** 2).sum(1))
-    return search_blocks(asked, data, k, rough, exact)
+    return search_blocks(asked, data, int((first + span).max()), k, rough, exact)

@@ -8,10 +8,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from scenetrack.llm.sides import kept, lookup
+from scenetrack.llm.sides import lookup
 
-#: Data rows and query rows that one task compares at a time.
-DATA_ROWS, QUERY_ROWS = 4096, 2048
+#: Data rows that one task holds, and scores that it computes at a time.
+DATA_ROWS, SCORES = 16_384, 2 ** 21
 #: Rows on which codebooks and pivots are fitted. Everything else uses all rows.
 SAMPLE_ROWS = 20_000
 
@@ -72,54 +72,58 @@ def dealt(group: str, key: str, first: np.ndarray, span: np.ndarray) -> Column:
 Score = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def best_in_block(queries: pd.DataFrame, data: pd.DataFrame, k: int, rough: Score, exact: Score,
-                  kind: type) -> Iterator[pd.DataFrame]:
-    """The ``k`` rows of lowest score for each query within the groups that it names.
+def best_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int, rough: Score, exact: Score) -> Iterator[tuple]:
+    """Id, found ids and scores of each query: the ``k`` rows of lowest score within the groups that it names.
 
     ``rough`` compares all by matrix products. Whatever may be among the best within its rounding
     error is then scored by ``exact``, so ties fall to the smaller id.
     """
-    data = data.sort_values("part", kind="stable")
-    x, ids, part = np.stack(data["vector"]).astype(float), data["vec_id"].to_numpy(), data["part"].to_numpy()
-    largest = np.abs(x).max()
-    for at in range(0, len(queries), 256):
-        some = queries.iloc[at:at + 256]
+    x, ids = np.stack(block["vector"]).astype(float), block["vec_id"].to_numpy(dtype=np.int64)
+    groups, group = np.unique(block["part"], return_inverse=True)
+    largest, step = np.abs(x).max(), max(SCORES // len(x), 1)
+    for at in range(0, len(queries), step):
+        some = queries.iloc[at:at + step]
         q = np.stack(some["vector"]).astype(float)
         scores = rough(q, x)
         slack = 1e-12 * x.shape[1] * max(largest, np.abs(q).max()) ** 2
-        for line, (own, vector, parts) in enumerate(zip(some["query_id"], q, some["parts"])):
-            seen = np.flatnonzero(np.isin(part, parts) & (ids != own))
+        for row, own, vector, parts in zip(scores, some["vec_id"], q, some["parts"]):
+            seen = np.flatnonzero(np.isin(groups, parts)[group] & (ids != own))
             if len(seen) > k:
-                row = scores[line, seen]
-                seen = seen[row <= np.partition(row, k - 1)[k - 1] + 2 * slack]
-            if len(seen):
-                final = exact(vector, x[seen])
-                order = np.lexsort((ids[seen], final))[:k]
-                yield pd.DataFrame({"query_id": own, "vec_id": ids[seen][order], "score": final[order].astype(kind)})
+                seen = seen[row[seen] <= np.partition(row[seen], k - 1)[k - 1] + 2 * slack]
+            final = exact(vector, x[seen])
+            order = np.lexsort((ids[seen], final))[:k]
+            yield own, ids[seen][order], final[order]
 
 
-def search_blocks(queries: DataFrame, data: DataFrame, k: int, rough: Score, exact: Score, kind: str = "double") -> DataFrame:
+def search_blocks(queries: DataFrame, data: DataFrame, blocks: int, k: int, rough: Score, exact: Score,
+                  kind: str = "double") -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` lowest scores of each query.
 
-    ``queries``: query_id, vector, chunk (rows searched together) and wanted, an array of
-    ``struct<block, parts>`` with the groups to search in each data block. ``data``: vec_id, vector,
-    part (its group) and block. A data block is copied only to the chunks that want it.
+    ``queries``: query_id, vector and wanted, an array of ``struct<block, parts>`` with the groups to
+    search in each data block. ``data``: vec_id, vector, part (its group) and block, from 0 to
+    ``blocks`` - 1. Each data row moves once, to the task of its block. Only queries are copied, to the
+    blocks that they want; they follow the block's rows and stream past them.
     """
-    sent = kept(queries.select("query_id", "vector", "chunk", F.explode("wanted").alias("to")).select(
-        "query_id", "vector", "chunk", "to.block", "to.parts"))
-    routes = sent.select(F.col("chunk").alias("to_chunk"), F.col("block").alias("to_block")).distinct()
-    # A new name for the vectors, as queries and data may come from one table.
-    copies = data.join(routes, F.col("block") == F.col("to_block")).select(
-        "vec_id", F.col("vector").alias("vector"), "part", "to_chunk", "to_block")
-    numeric = {"double": np.float64, "bigint": np.int64}[kind]
-
-    def local(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        none = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-        if not len(left) or not len(right):
-            return none
-        return pd.concat([none, *best_in_block(left, right, k, rough, exact, numeric)][1:] or [none])
-
-    found = sent.groupBy("chunk", "block").cogroup(copies.groupBy("to_chunk", "to_block")).applyInPandas(
-        local, f"query_id bigint, vec_id bigint, score {kind}")
+    stored = data.select("block", F.lit(False).alias("asks"), "vec_id", F.col("vector").cast("array<double>").alias("vector"),
+                         "part", F.lit(None).cast("array<int>").alias("parts"))
+    asked = queries.select("query_id", "vector", F.explode_outer("wanted").alias("to")).select(
+        F.col("to.block").alias("block"), F.lit(True).alias("asks"), F.col("query_id").alias("vec_id"),
+        F.col("vector").cast("array<double>").alias("vector"), F.lit(None).cast("int").alias("part"), "to.parts").where(F.col("block").isNotNull())
+
+    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            held.append(batch[~batch["asks"]])
+            asking = batch[batch["asks"]]
+            if len(asking):
+                held = [pd.concat(held)]
+                found = list(best_in_block(asking, held[0], k, rough, exact)) if len(held[0]) else []
+                if found:
+                    own, ids, scores = zip(*found)
+                    yield pd.DataFrame({"query_id": np.repeat(own, [len(i) for i in ids]), "vec_id": np.concatenate(ids),
+                                        "score": np.concatenate(scores)})
+
+    together = stored.unionByName(asked).repartitionById(max(blocks, 1), F.col("block")).sortWithinPartitions("asks")
+    found = together.mapInPandas(local, f"query_id bigint, vec_id bigint, score {kind}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -3,7 +3,7 @@
 Every row belongs to its nearest pivot. Two figures per group, its rows and its radius, bound
 each inner product with a query: query . pivot plus or minus |query| * radius. The lower bounds
 give a score that k rows surely reach; groups whose upper bound stays below it are not searched,
-and data are copied only to the query groups that need them.
+and a query is copied only to the groups that it needs. Data rows, the larger side, move once.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from scenetrack.llm.vectors import (DATA_ROWS, QUERY_ROWS, SAMPLE_ROWS, centroids, deal, dealt, finite,
+from scenetrack.llm.vectors import (DATA_ROWS, SAMPLE_ROWS, centroids, deal, dealt, finite,
                                     same_length, sample_matrix, search_blocks, squared_distances)
 
 LONG = 2 ** 63 - 1
@@ -78,12 +78,7 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots
         return pd.Series(found)
 
     asked = usable(queries).where(F.size("vector") == width).dropDuplicates(["vec_id"])
-    asked = asked.withColumn("part", nearest("vector")["part"])
-    near = np.zeros(len(centres), dtype=np.int64)
-    for row in asked.groupBy("part").count().collect():  # one row per pivot
-        near[row["part"]] = row["count"]
-    asked = asked.select(F.col("vec_id").alias("query_id"), "vector", wanted("vector").alias("wanted"),
-                         dealt("part", "vec_id", *deal(near, QUERY_ROWS)).alias("chunk"))
+    asked = asked.select(F.col("vec_id").alias("query_id"), "vector", wanted("vector").alias("wanted"))
     data = data.select("vec_id", "vector", "part", dealt("part", "vec_id", first, span).alias("block"))
-    found = search_blocks(asked, data, k, lambda q, x: -(q @ x.T), lambda q, x: -inner_products(q, x), "bigint")
+    found = search_blocks(asked, data, int((first + span).max()), k, lambda q, x: -(q @ x.T), lambda q, x: -inner_products(q, x), "bigint")
     return found.withColumn("score", -F.col("score"))

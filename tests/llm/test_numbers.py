@@ -36,7 +36,9 @@ def _found(df):
     return out
 
 
-def test_highest_products_are_exact_with_many_copies(spark):
+@pytest.mark.parametrize("block", [16_384, 60])
+def test_highest_products_are_exact_with_many_copies(spark, monkeypatch, block):
+    monkeypatch.setattr(voronoi_join, "DATA_ROWS", block)
     rows, vectors = _vectors(spark, copies=150)
     got = _found(voronoi_join.highest_products(vectors, vectors.where("vec_id % 100 = 0"), pivots=8))
     assert got == {q: _best(rows, q, lambda a, b: -(a @ b)) for q, _ in rows if q % 100 == 0}

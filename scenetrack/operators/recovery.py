@@ -16,7 +16,7 @@ from scenetrack.functions.ids import job_name
 from scenetrack.functions.ordered import global_rank
 from scenetrack.functions.times import utc_now
 from scenetrack.operators import ledger as lg
-from scenetrack.operators import retry
+from scenetrack.operators import jobs, retry
 from scenetrack.operators.ingest import ARRIVAL_ORDER, Split
 from scenetrack.operators.ledger import KEY
 
@@ -102,3 +102,39 @@ def writes_after(rows: DataFrame, order: list[str], state: Column, last_seq: int
     return ranked.select((F.lit(last_seq) + F.col("_n")).alias("seq"), *KEY, F.col("attempt").cast("int").alias("attempt"),
                          F.col("_state").alias("state"), F.lit(None).cast("string").alias("job_info"),
                          utc_now().alias("written_at"), F.lit(writer).alias("writer"))
+
+
+def lost_outcomes(items: DataFrame, writes: DataFrame) -> DataFrame:
+    """Outcomes of finished jobs that the write log lacks, one row per scene, attempt and state.
+
+    ``items`` are routed work items. Of several events the last received one counts. A scene that has
+    succeeded or gone on to a later attempt keeps no ``destination``.
+    """
+    outcome = [*KEY, "attempt", "state"]
+    event = F.struct("event_id", "received_at", "job_info", "destination", "failure_type", "debug_bucket")
+    last = items.groupBy(*outcome).agg(F.max_by(event, F.struct("received_at", "event_id", "job_info")).alias("_e"))
+    lost = last.join(writes.select(*outcome).distinct(), outcome, "left_anti").select(*outcome, "_e.*")
+    known = writes.select(*outcome).join(lost.select(*KEY).distinct(), KEY, "left_semi").unionByName(lost.select(*outcome))
+    newest = known.groupBy(*KEY).agg(F.bool_or(F.col("state") == SUCCESS).alias("_done"), F.max("attempt").alias("_newest"))
+    current = ~F.col("_done") & (F.col("attempt") == F.col("_newest"))
+    return lost.join(newest, KEY).withColumn("destination", F.when(current, F.col("destination"))).drop("_done", "_newest")
+
+
+def dead_scenes(messages: DataFrame, writes: DataFrame) -> DataFrame:
+    """Scenes of decoded dead-letter messages, with what the write log says of them.
+
+    ``status`` is finished after any success, running if the last write is a submission, else open. The
+    exit code and reason come from the scene's last non-retryable failure.
+    """
+    scenes = messages.groupBy(*KEY).agg(F.max("attempt").alias("attempt"), F.count_distinct("message_id").alias("messages"),
+                                        F.min("sent_at").alias("first_sent"))
+    failed = F.col("state") == FAILURE_NONRETRYABLE
+    log = writes.join(messages.select(*KEY).distinct(), KEY, "left_semi").groupBy(*KEY).agg(
+        F.bool_or(F.col("state") == SUCCESS).alias("_done"), F.max_by("state", "seq").alias("_last"),
+        F.max_by(F.when(failed, F.struct("job_info")), F.when(failed, F.col("seq"))).alias("_failure"))
+    parsed = scenes.join(log, KEY, "left").withColumn("_v", jsonx.parse(F.col("_failure.job_info")))
+    detail, is_object = jobs.detail_fields(F.col("_v")), jsonx.keys(F.col("_v")).isNotNull()
+    status = F.when(F.col("_done"), "finished").when(F.col("_last") == SUBMITTED, "running").otherwise("open")
+    return parsed.select(*KEY, "attempt", "messages", "first_sent", status.alias("status"),
+                         F.when(is_object, detail["exit_code"]).alias("exit_code"),
+                         F.when(is_object, F.coalesce(detail["status_reason"], F.lit(""))).alias("status_reason"))

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenetrack.constants import AWAITING, DEFAULT_JOB_DEFINITION, DEFAULT_OUTPUT_BUCKET, DEFAULT_QUEUE, DEFAULT_THRESHOLD, SUBMITTED
+from scenetrack.constants import AWAITING, DEAD_LETTER, DEFAULT_JOB_DEFINITION, DEFAULT_OUTPUT_BUCKET, DEFAULT_QUEUE, DEFAULT_THRESHOLD, SUBMITTED
 from scenetrack.functions.ids import job_name
-from scenetrack.operators import admission, ingest, readiness, recovery
+from scenetrack.functions.ordered import global_rank
+from scenetrack.operators import admission, ingest, jobs, readiness, recovery, retry
 from scenetrack.operators.ledger import KEY
 from scenetrack.plans import ingest as ingest_plans
+from scenetrack.plans import monitor
 from scenetrack.plans.store import waiting_and_ready
 from scenetrack.plans.retry import DECODED_MESSAGES_SQL
 from scenetrack.session import new_run_dir
@@ -77,6 +79,34 @@ def _missed(spark: SparkSession, root: str, writes: DataFrame) -> DataFrame:
     return recovery.missed_scenes(scenes, writes).withColumn("attempt", F.lit(0))
 
 
+def recover_lost_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Record finished jobs whose outcome never reached the write log, and route the failures among them.
+
+    Writes the missing ledger writes, the messages for both queues and the rejected events.
+    """
+    writes = read_table(spark, root, "ledger_writes")
+    items, rejects = monitor.classified_items(read_table(spark, root, "job_events"))
+    found, out = _decided(spark, "recover_lost_outcomes", recovery.lost_outcomes(items, writes))
+    ranked = global_rank(found, [F.col(c) for c in ("received_at", "event_id", *KEY, "attempt", "state")], name="_n")
+    ranked.select((F.lit(_last_seq(writes)) + F.col("_n")).alias("seq"), *KEY, "attempt", "state", "job_info",
+                  F.col("received_at").alias("written_at"), F.lit("recovery").alias("writer")).write.parquet(f"{out}/ledger_writes")
+    jobs.route_failures(found).write.partitionBy("destination").parquet(f"{out}/routes")
+    rejects.write.parquet(f"{out}/rejects")
+    return found.select(*KEY, "attempt", "state", "event_id", "job_info", "destination")
+
+
+def triage_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Scenes in the dead-letter queue: which still need work, and why they failed.
+
+    Writes the message IDs of open scenes, which ``redrive_dead_letters`` takes as its choice, and the rejected messages.
+    """
+    dead = retry.decode_work_items(read_table(spark, root, "retry_messages").filter(F.col("queue") == DEAD_LETTER))
+    scenes, out = _decided(spark, "triage_dead_letters", recovery.dead_scenes(dead.rows, read_table(spark, root, "ledger_writes")))
+    dead.rows.join(scenes.filter("status = 'open'"), KEY, "left_semi").select("message_id").distinct().write.parquet(f"{out}/open_messages")
+    dead.rejects.write.parquet(f"{out}/rejects")
+    return scenes
+
+
 def recover_stalled_scenes(spark: SparkSession, root: str) -> DataFrame:
     """Submit scenes again whose last attempt left no result, running job or retry message."""
     writes = read_table(spark, root, "ledger_writes")
@@ -197,3 +227,41 @@ i AS (
 SELECT granule_id, source_granule_id, last_image, attempt, row_number() OVER (ORDER BY done) <= ({ingest_plans.FREE_SQL}) AS released
 FROM i WHERE last_image IS DISTINCT FROM '{CURRENT_IMAGE}'
 """
+
+RECOVER_LOST_OUTCOMES_SQL = f"""
+WITH l AS (
+  SELECT * FROM ({monitor.MONITOR_JOBS_SQL}) m
+  WHERE NOT EXISTS (SELECT 1 FROM ledger_writes w WHERE w.granule_id = m.granule_id AND w.source_granule_id = m.source_granule_id
+                    AND w.attempt = m.attempt AND w.state = m.state)
+  QUALIFY row_number() OVER (PARTITION BY granule_id, source_granule_id, attempt, state
+                             ORDER BY received_at DESC, event_id DESC, job_info DESC) = 1
+),
+k AS (
+  SELECT granule_id, source_granule_id, bool_or(state = 'SUCCESS') AS done, max(attempt) AS newest
+  FROM (SELECT granule_id, source_granule_id, attempt, state FROM ledger_writes
+        UNION ALL SELECT granule_id, source_granule_id, attempt, state FROM l) GROUP BY ALL
+)
+SELECT granule_id, source_granule_id, attempt, state, event_id, job_info,
+  CASE WHEN NOT done AND attempt = newest THEN destination END AS destination
+FROM l JOIN k USING (granule_id, source_granule_id)
+"""
+
+TRIAGE_DEAD_LETTERS_SQL = f"""
+WITH s AS (
+  SELECT granule_id, source_granule_id, max(attempt) AS attempt, count(DISTINCT message_id) AS messages, min(sent_at) AS first_sent
+  FROM ({DECODED_MESSAGES_SQL}) WHERE queue = 'dead_letter' GROUP BY ALL
+),
+w AS (
+  SELECT granule_id, source_granule_id, bool_or(state = 'SUCCESS') AS done, arg_max(state, seq) AS last FROM ledger_writes GROUP BY ALL
+),
+f AS (
+  SELECT granule_id, source_granule_id, CASE WHEN json_valid(job_info) AND json_type(job_info) = 'OBJECT' THEN job_info END AS j
+  FROM ledger_writes WHERE state = 'FAILURE_NONRETRYABLE'
+  QUALIFY row_number() OVER (PARTITION BY granule_id, source_granule_id ORDER BY seq DESC) = 1
+)
+SELECT granule_id, source_granule_id, attempt, messages, first_sent,
+  CASE WHEN done THEN 'finished' WHEN last = 'SUBMITTED' THEN 'running' ELSE 'open' END AS status,
+  TRY_CAST(json_extract_string(j, '$.container.exitCode') AS INTEGER) AS exit_code,
+  CASE WHEN j IS NOT NULL THEN coalesce(json_extract_string(j, '$.statusReason'), '') END AS status_reason
+FROM s LEFT JOIN w USING (granule_id, source_granule_id) LEFT JOIN f USING (granule_id, source_granule_id)
+"""

@@ -9,14 +9,17 @@ from compare import assert_same
 
 from scenetrack.operators import readiness, recovery
 from scenetrack.plans import recovery as plans
+from scenetrack.plans.retry import redrive_dead_letters
 from scenetrack.sources.tables import SCHEMAS, read_table
 
-INPUTS = ["ledger_writes", "queue_batches", "aux_objects", "job_queues", "active_jobs", "retry_messages"]
+INPUTS = ["ledger_writes", "job_events", "queue_batches", "aux_objects", "job_queues", "active_jobs", "retry_messages"]
 
 
 @pytest.mark.parametrize("job, sql", [(plans.recover_missed_scenes, plans.RECOVER_MISSED_SCENES_SQL),
                                       (plans.recover_stalled_scenes, plans.RECOVER_STALLED_SCENES_SQL),
-                                      (plans.reprocess_outdated, plans.REPROCESS_OUTDATED_SQL)])
+                                      (plans.reprocess_outdated, plans.REPROCESS_OUTDATED_SQL),
+                                      (plans.recover_lost_outcomes, plans.RECOVER_LOST_OUTCOMES_SQL),
+                                      (plans.triage_dead_letters, plans.TRIAGE_DEAD_LETTERS_SQL)])
 def test_jobs_match_sql(spark, medium, odd, job, sql):
     for folder in (medium, odd):
         assert assert_same(job(spark, folder), folder, sql) > 0
@@ -107,3 +110,19 @@ def test_attempts_beyond_the_last_are_rejected(spark):
     split = recovery.within_attempts(found)
     assert [r.source_granule_id for r in split.rows.collect()] == ["s"] and dict(split.rows.dtypes)["attempt"] == "int"
     assert [(r.source_granule_id, r.reason) for r in split.rejects.collect()] == [("t", "attempt cannot be raised")]
+
+
+def test_recorded_outcomes_are_not_lost_again(spark, odd):
+    found = plans.recover_lost_outcomes(spark, odd)
+    out = _outputs(found)
+    assert spark.read.parquet(f"{out}/ledger_writes").count() == found.count() > 0
+    assert spark.read.parquet(f"{out}/routes").count() == found.filter("destination IS NOT NULL").count()
+    assert plans.recover_lost_outcomes(spark, _with_writes(spark, odd, out)).count() == 0
+
+
+def test_open_dead_letters_are_the_ones_redriven(spark, odd):
+    scenes = plans.triage_dead_letters(spark, odd)
+    chosen = spark.read.parquet(f"{_outputs(scenes)}/open_messages")
+    again = redrive_dead_letters(spark, odd, chosen)
+    wanted = {(r.granule_id, r.source_granule_id) for r in scenes.filter("status = 'open'").collect()}
+    assert {(r.granule_id, r.source_granule_id) for r in again.collect()} == wanted

@@ -18,7 +18,7 @@ aggregation keeps the newest record per (key, state, attempt).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenetrack.constants import (AWAITING, FAILURE_NONRETRYABLE, FAILURE_RETRYABLE,
@@ -295,3 +295,27 @@ def orphan_jobs(active_jobs: DataFrame, ledger: DataFrame) -> DataFrame:
     active = active_jobs.filter(F.col("status").isin(ACTIVE_JOB_STATUSES))
     return active.join(names, "job_name", "left_anti").select(
         "job_id", "job_name", "job_queue", "status", "listed_at")
+
+
+def progress_by_day(writes: DataFrame) -> DataFrame:
+    """Keys known, succeeded, submitted, failed and waiting at the end of each day with writes.
+
+    Each key is reduced to one row per day on which it was written. A key's change of standing counts on
+    its day, and the running sums of these changes, one row per day, are the result.
+    """
+    def seq_of(*states: str) -> Column:
+        return F.max(F.when(F.col("state").isin(*states), F.col("seq")))
+    daily = writes.groupBy(*KEY, F.to_date("written_at").alias("day")).agg(
+        seq_of(SUCCESS).alias("_success"), seq_of(SUBMITTED).alias("_submitted"), seq_of(*TERMINAL).alias("_outcome"))
+    by_day = Window.partitionBy(*KEY).orderBy("day")
+    so_far = daily.select(*KEY, "day", *[F.max(c).over(by_day).alias(c) for c in ("_success", "_submitted", "_outcome")])
+    standing = (F.when(F.col("_success").isNotNull(), "succeeded")
+                .when(F.col("_submitted") > F.coalesce("_outcome", F.lit(-1)), "submitted")
+                .when(F.col("_outcome").isNotNull(), "failed").otherwise("waiting"))
+    moved = so_far.withColumn("_now", standing).withColumn("_before", F.lag("_now").over(by_day))
+    standings = ["succeeded", "submitted", "failed", "waiting"]
+    changes = moved.groupBy("day").agg(
+        F.count_if(F.col("_before").isNull()).alias("known"),
+        *[(F.count_if(F.col("_now") == name) - F.count_if(F.coalesce(F.col("_before") == name, F.lit(False)))).alias(name) for name in standings])
+    running = Window.orderBy("day")  # one row per day
+    return changes.select("day", *[F.sum(c).over(running).alias(c) for c in ("known", *standings)])

@@ -78,6 +78,11 @@ def ledger_state_counts(spark: SparkSession, root: str) -> DataFrame:
     return lg.ledger_state_counts(_ledger(spark, root))
 
 
+def progress_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """How many scenes were done, in work, failed or waiting at the end of each day."""
+    return lg.progress_by_day(_writes(spark, root))
+
+
 def granule_history(spark: SparkSession, root: str) -> DataFrame:
     """Ordered write history of every key."""
     return lg.granule_history(_writes(spark, root))
@@ -272,3 +277,23 @@ SELECT granule_id, source_granule_id, count(*) AS writes,
         'has_job_info': job_info IS NOT NULL} ORDER BY seq) AS history
 FROM ledger_writes GROUP BY granule_id, source_granule_id
 """
+
+# Every day's log is looked at as a whole.
+PROGRESS_BY_DAY_SQL = """
+WITH k AS (
+  SELECT d.day, w.granule_id, w.source_granule_id,
+    max(CASE WHEN state = 'SUBMITTED' THEN seq END) AS submitted,
+    max(CASE WHEN state IN ('SUCCESS', 'FAILURE_RETRYABLE', 'FAILURE_NONRETRYABLE') THEN seq END) AS outcome,
+    bool_or(state = 'SUCCESS') AS done, bool_or(state LIKE 'FAILURE%') AS failed
+  FROM (SELECT DISTINCT CAST(written_at AS DATE) AS day FROM ledger_writes) d JOIN ledger_writes w ON CAST(w.written_at AS DATE) <= d.day
+  GROUP BY ALL
+),
+s AS (
+  SELECT day, CASE WHEN done THEN 'succeeded' WHEN submitted IS NOT NULL AND (outcome IS NULL OR outcome < submitted) THEN 'submitted'
+                   WHEN failed THEN 'failed' ELSE 'waiting' END AS standing FROM k
+)
+SELECT day, count(*) AS known, count(*) FILTER (WHERE standing = 'succeeded') AS succeeded,
+  count(*) FILTER (WHERE standing = 'submitted') AS submitted, count(*) FILTER (WHERE standing = 'failed') AS failed,
+  count(*) FILTER (WHERE standing = 'waiting') AS waiting
+FROM s GROUP BY day
+"""

@@ -121,6 +121,7 @@ def test_prune_and_promote_match_sql(spark, odd):
 def test_ledger_reports_match_sql(spark, medium):
     for fn, sql in [(plans.list_attempts, plans.LIST_ATTEMPTS_SQL),
                     (plans.retry_loops, plans.RETRY_LOOPS_SQL),
+                    (plans.progress_by_day, plans.PROGRESS_BY_DAY_SQL),
                     (plans.time_to_success, plans.TIME_TO_SUCCESS_SQL),
                     (plans.ledger_state_counts, plans.LEDGER_STATE_COUNTS_SQL),
                     (plans.awaiting_backlog_by_tile, plans.AWAITING_BACKLOG_BY_TILE_SQL),
@@ -129,3 +130,20 @@ def test_ledger_reports_match_sql(spark, medium):
                     (plans.orphan_jobs, plans.ORPHAN_JOBS_SQL),
                     (plans.granule_history, plans.GRANULE_HISTORY_SQL)]:
         assert_same(fn(spark, medium), medium, sql, json_cols=("job_info",))
+
+
+def test_progress_follows_the_folded_ledger_of_each_day(spark):
+    rnd = random.Random(11)
+    rows = [(i, f"G{rnd.randrange(12)}", "S", rnd.randrange(3), rnd.choice(STATES), None) for i in range(1, 121)]
+    # Days don't follow seq here: a late write belongs to the day it was written on.
+    day = {r[0]: min(max(r[0] // 12 + rnd.randint(-1, 1), 0), 9) for r in rows}
+    writes = spark.createDataFrame([(*r, f"2025-03-{day[r[0]] + 1:02d} 12:00:00") for r in rows], SCHEMA + ", written_at string")
+    got = {r.day.day - 1: (r.known, r.succeeded, r.submitted, r.failed, r.waiting) for r in lg.progress_by_day(writes).collect()}
+    want = {}
+    for d in set(day.values()):
+        states = {}
+        for g, s, state, *_ in replay(r for r in rows if day[r[0]] <= d):
+            states.setdefault(g, set()).add(state)
+        first = ["succeeded" if "SUCCESS" in s else "submitted" if "SUBMITTED" in s else "waiting" if s == {"AWAITING"} else "failed" for s in states.values()]
+        want[d] = (len(states), *[first.count(n) for n in ("succeeded", "submitted", "failed", "waiting")])
+    assert got == want

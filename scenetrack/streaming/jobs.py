@@ -30,7 +30,7 @@ from scenetrack.plans import monitor as monitor_plans
 from scenetrack.plans.retry import REQUEUE_COLUMNS
 from scenetrack.operators.versions import DAY, current_ledger, day_part, publish_merge
 from scenetrack.session import list_names, modified_at, new_run_dir, path_exists
-from scenetrack.sources.tables import SCHEMAS
+from scenetrack.sources.tables import SCHEMAS, table_path
 
 
 # More free slots than any table has rows.
@@ -288,51 +288,48 @@ def stream_ingest(spark: SparkSession, folder: str, state_dir: str, aux_path: st
 
 # Entry points: stream the table files of ``root`` as they are.
 
-def _table(name: str) -> str:
-    return f"{name}.parquet"
+def table_files(root: str, name: str) -> str:
+    """Path by which a stream reads table ``name``, be it one file or a folder of files.
+
+    The wildcard matters: without one, a stream takes no path of a single file.
+    """
+    return f"{root.rstrip('/')}/{name}[.]parquet"
 
 
 def stream_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     """The ledger kept current from the write log read as a stream."""
-    return stream_ledger(spark, root, new_run_dir(spark, "stream_ledger"),
-                         pattern=_table("ledger_writes"))
+    return stream_ledger(spark, table_files(root, "ledger_writes"), new_run_dir(spark, "stream_ledger"))
 
 
 def stream_state_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Running write counts per state and acquisition date."""
-    return stream_state_summary(spark, root, new_run_dir(spark, "stream_state_summary"),
-                                pattern=_table("ledger_writes"))
+    return stream_state_summary(spark, table_files(root, "ledger_writes"), new_run_dir(spark, "stream_state_summary"))
 
 
 def stream_dedupe_job_events_job(spark: SparkSession, root: str) -> DataFrame:
     """First arrival of every job event id from the event stream."""
-    return stream_dedupe_job_events(spark, root, new_run_dir(spark, "stream_dedupe"),
-                                    pattern=_table("job_events"))
+    return stream_dedupe_job_events(spark, table_files(root, "job_events"), new_run_dir(spark, "stream_dedupe"))
 
 
 def stream_requeue_job(spark: SparkSession, root: str) -> DataFrame:
     """Requeue run continuously over the retry queue."""
-    return stream_requeue(spark, root, new_run_dir(spark, "stream_requeue"),
-                          pattern=_table("retry_messages"))
+    return stream_requeue(spark, table_files(root, "retry_messages"), new_run_dir(spark, "stream_requeue"))
 
 
 def stream_monitor_job(spark: SparkSession, root: str) -> DataFrame:
     """Monitor run continuously over job events; returns the final ledger."""
-    return stream_monitor(spark, root, new_run_dir(spark, "stream_monitor"),
-                          pattern=_table("job_events"))
+    return stream_monitor(spark, table_files(root, "job_events"), new_run_dir(spark, "stream_monitor"))
 
 
 def stream_ingest_uncapped_job(spark: SparkSession, root: str) -> DataFrame:
     """Continuous ingest where capacity never binds."""
-    return stream_ingest(spark, root, new_run_dir(spark, "stream_ingest_uncapped"),
-                         aux_path=f"{root}/{_table('aux_objects')}", threshold=UNLIMITED,
-                         pattern=_table("queue_batches"))
+    return stream_ingest(spark, table_files(root, "queue_batches"), new_run_dir(spark, "stream_ingest_uncapped"),
+                         aux_path=table_path(root, "aux_objects"), threshold=UNLIMITED)
 
 
 def stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Continuous ingest within the processing queue's capacity."""
-    return stream_ingest(spark, root, new_run_dir(spark, "stream_ingest"),
-                         aux_path=f"{root}/{_table('aux_objects')}",
-                         queues_path=f"{root}/{_table('job_queues')}",
-                         jobs_path=f"{root}/{_table('active_jobs')}",
-                         pattern=_table("queue_batches"))
+    return stream_ingest(spark, table_files(root, "queue_batches"), new_run_dir(spark, "stream_ingest"),
+                         aux_path=table_path(root, "aux_objects"),
+                         queues_path=table_path(root, "job_queues"),
+                         jobs_path=table_path(root, "active_jobs"))

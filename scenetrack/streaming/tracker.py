@@ -19,7 +19,7 @@ from scenetrack.plans import monitor as monitor_plans
 from scenetrack.plans.tracker import TRACKED_COLUMNS, follow_up
 from scenetrack.session import new_run_dir, path_exists
 from scenetrack.sources.tables import read_table
-from scenetrack.streaming.jobs import run, source
+from scenetrack.streaming.jobs import run, source, table_files
 
 #: A write's place: its time, then arrivals before outcomes, then what orders either of them.
 PLACE = {"at": "timestamp_ntz", "outcome": "boolean", "batch_id": "bigint", "position": "int", "record_index": "int",
@@ -102,5 +102,5 @@ def stream_track_scenes(spark: SparkSession, arrivals: str, events: str, tables:
 
 def stream_track_scenes_job(spark: SparkSession, root: str) -> DataFrame:
     """The ledger after all arrivals and job events of the tables in ``root``, read as two streams."""
-    return stream_track_scenes(spark, root, root, root, new_run_dir(spark, "stream_track_scenes"),
-                               arrivals_pattern="queue_batches.parquet", events_pattern="job_events.parquet")
+    return stream_track_scenes(spark, table_files(root, "queue_batches"), table_files(root, "job_events"), root,
+                               new_run_dir(spark, "stream_track_scenes"))

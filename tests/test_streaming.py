@@ -1,5 +1,6 @@
 """Streams against their batch equivalents, with several micro-batches and a restart."""
 
+import json
 import os
 import tempfile
 
@@ -9,6 +10,8 @@ from scenetrack.plans import ingest as ingest_plans
 from scenetrack.plans import monitor as monitor_plans
 from scenetrack.sources.tables import read_table
 from scenetrack.streaming import jobs as streams
+from scenetrack.streaming.tracker import stream_track_scenes_job
+from tests_data import write_rows
 
 
 def _land(df, order, parts, folder, tag="a", start=0):
@@ -165,3 +168,28 @@ def test_capped_stream_counts_earlier_submissions_against_capacity(spark):
                                 threshold=10, files_per_batch=1)
     decisions = sorted((r.batch_id, r.decision) for r in got.collect())
     assert decisions == [(0, "submitted"), (1, "submitted"), (2, "deferred"), (3, "deferred")]
+
+
+def _folder_tables(spark):
+    """Tables stored as folders of two files each; the scenes and messages in them are made up."""
+    from test_ingest_modes import OTHER, SCENE, _body
+    root = tempfile.mkdtemp(prefix="tables-")
+    body = json.dumps({"granule_id": "g", "source_granule_id": SCENE, "attempt": 0})
+    for n, scene in enumerate([SCENE, OTHER]):
+        write_rows(spark, "queue_batches", [{"batch_id": n, "received_at": f"2025-03-01T00:0{n}:00", "records": [{"messageId": f"m{n}", "body": _body(f"a/{scene}.zip")}]}],
+                   f"{root}/queue_batches.parquet")
+        write_rows(spark, "retry_messages", [{"message_id": f"m{n}", "queue": "retry", "body": body}], f"{root}/retry_messages.parquet")
+        write_rows(spark, "ledger_writes", [{"seq": n, "granule_id": f"g{n}", "source_granule_id": "s", "attempt": 0, "state": "AWAITING"}], f"{root}/ledger_writes.parquet")
+        write_rows(spark, "job_events", [{"event_id": f"e{n}", "detail": "{}"}], f"{root}/job_events.parquet")
+        write_rows(spark, "active_jobs", [{"job_id": f"j{n}", "job_name": f"j{n}", "job_queue": "other", "status": "RUNNING", "listed_at": "2025-03-01T00:00:00"}], f"{root}/active_jobs.parquet")
+    write_rows(spark, "aux_objects", [{"key": "lasrc_aux/LADS/2024/VJ104ANC.A2024093.001.x.nc"}], f"{root}/aux_objects.parquet")
+    write_rows(spark, "job_queues", [{"queue_name": "scene-mask-queue"}], f"{root}/job_queues.parquet")
+    return root
+
+
+def test_streams_read_every_file_of_a_table_folder(spark):
+    root = _folder_tables(spark)
+    assert sorted((r.batch_id, r.decision) for r in streams.stream_ingest_job(spark, root).collect()) == [(0, "submitted"), (1, "awaiting")]
+    assert streams.stream_ledger_job(spark, root).count() == 2
+    assert streams.stream_dedupe_job_events_job(spark, root).count() == 2
+    assert stream_track_scenes_job(spark, root).count() == 2

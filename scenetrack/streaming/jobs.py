@@ -35,6 +35,8 @@ from scenetrack.sources.tables import SCHEMAS, table_path
 
 # More free slots than any table has rows.
 UNLIMITED = 1 << 62
+DECISION_SCHEMA = ("batch_id bigint, position int, record_index int, granule_id string, source_granule_id string, "
+                   "decision string, job_name string")
 
 
 def source(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
@@ -280,6 +282,8 @@ def stream_ingest(spark: SparkSession, folder: str, state_dir: str, aux_path: st
         _write_batch(plan.rejects, f"{state_dir}/rejects", batch_id)
 
     run(source(spark, folder, "queue_batches", files_per_batch, pattern), handle, state_dir)
+    if not path_exists(spark, f"{state_dir}/decisions"):  # nothing has arrived yet
+        return spark.createDataFrame([], DECISION_SCHEMA)
     decisions = spark.read.parquet(f"{state_dir}/decisions")
     latest = decisions.groupBy("batch_id", "position", "record_index").agg(
         F.max_by(F.struct(*ingest_plans.DECISION_COLUMNS), "batch").alias("latest"))

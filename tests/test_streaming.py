@@ -193,3 +193,12 @@ def test_streams_read_every_file_of_a_table_folder(spark):
     assert streams.stream_ledger_job(spark, root).count() == 2
     assert streams.stream_dedupe_job_events_job(spark, root).count() == 2
     assert stream_track_scenes_job(spark, root).count() == 2
+
+
+def test_uncapped_ingest_reads_table_folders_and_waits_for_arrivals(spark):
+    root = _folder_tables(spark)
+    got = streams.stream_ingest_uncapped_job(spark, root)
+    assert sorted((r.batch_id, r.decision) for r in got.collect()) == [(0, "submitted"), (1, "awaiting")]
+    nothing, state = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="state-")
+    idle = streams.stream_ingest(spark, nothing, state, aux_path=f"{root}/aux_objects.parquet")
+    assert idle.dtypes == got.dtypes and idle.count() == 0

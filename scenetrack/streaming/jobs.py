@@ -37,6 +37,8 @@ from scenetrack.sources.tables import SCHEMAS, table_path
 UNLIMITED = 1 << 62
 DECISION_SCHEMA = ("batch_id bigint, position int, record_index int, granule_id string, source_granule_id string, "
                    "decision string, job_name string")
+REQUEUE_SCHEMA = ("message_id string, granule_id string, source_granule_id string, attempt int, job_name string, "
+                  "output_bucket string, environment array<struct<name:string,value:string>>")
 
 
 def source(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
@@ -201,7 +203,7 @@ def stream_requeue(spark: SparkSession, folder: str, state_dir: str,
     stream = source(spark, folder, "retry_messages", files_per_batch, pattern).filter(
         F.col("queue") == RETRY)
     run(stream, handle, state_dir)
-    return spark.read.parquet(f"{state_dir}/submissions").select(*REQUEUE_COLUMNS)
+    return _batches(spark, f"{state_dir}/submissions", 1 << 62, REQUEUE_SCHEMA).select(*REQUEUE_COLUMNS)
 
 
 # Monitor.

@@ -202,3 +202,10 @@ def test_uncapped_ingest_reads_table_folders_and_waits_for_arrivals(spark):
     nothing, state = tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="state-")
     idle = streams.stream_ingest(spark, nothing, state, aux_path=f"{root}/aux_objects.parquet")
     assert idle.dtypes == got.dtypes and idle.count() == 0
+
+
+def test_requeue_reads_table_folders_and_waits_for_messages(spark):
+    got = streams.stream_requeue_job(spark, _folder_tables(spark))
+    assert sorted((r.message_id, r.attempt) for r in got.collect()) == [("m0", 1), ("m1", 1)]
+    idle = streams.stream_requeue(spark, tempfile.mkdtemp(prefix="in-"), tempfile.mkdtemp(prefix="state-"))
+    assert idle.dtypes == got.dtypes and idle.count() == 0

@@ -18,7 +18,7 @@ from scenetrack.functions.ids import granule_parts
 from scenetrack.operators.ingest import Split
 from scenetrack.operators.ledger import KEY, LEDGER_COLUMNS, fold
 
-_RECORD_NAME = r"^attempt=[0-9]+\.json\z"
+RECORD_NAME = r"^attempt=[0-9]+\.json\z"
 _RECORD_KEY = (r"^state=(\w+)/platform=(\w+)/acquisition_date=([0-9-]+)/granule_id=([\w.]+)"
                r"/source_granule_id=([\w.]+)/attempt=([0-9]+)\.json\z")
 
@@ -54,7 +54,7 @@ def import_ledger(objects: DataFrame, prefix: str = DEFAULT_LEDGER_PREFIX) -> Sp
     """
     base = prefix.rstrip("/")
     k = F.col("key")
-    records = objects.filter(F.substring_index(k, "/", -1).rlike(_RECORD_NAME))
+    records = objects.filter(F.substring_index(k, "/", -1).rlike(RECORD_NAME))
     rest = F.regexp_replace(F.when(k.startswith(base), F.substring(k, len(base) + 1, 1 << 30))
                             .otherwise(k), r"^/+", "")
     v = jsonx.parse(F.col("body"))

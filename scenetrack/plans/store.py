@@ -86,7 +86,7 @@ def restore_ledger(spark: SparkSession, tree: str, prefix: str = DEFAULT_LEDGER_
 
     The restored ledger is written as a new version, and files that hold no record to rejects.
     """
-    read = store.import_ledger(read_objects(spark, tree), prefix)
+    read = store.import_ledger(read_objects(spark, tree, store.RECORD_NAME), prefix)
     out = write_sides(spark, "restore_ledger", {"rejects": read.rejects.select(F.col("key").alias("path"), "reason")})
     store.restored(read.rows).write.partitionBy("state").parquet(f"{out}/ledger")
     return read_published(spark, out)

@@ -12,6 +12,7 @@ from scenetrack.operators import store
 from scenetrack.plans import ledger as ledger_plans
 from scenetrack.plans import monitor
 from scenetrack.plans import store as plans
+from scenetrack.sources import object_trees
 from scenetrack.sources.object_trees import write_objects
 from scenetrack.sources.tables import read_table
 
@@ -115,6 +116,19 @@ def test_an_exported_ledger_comes_back_from_its_files(spark, small):
     assert {r.state for r in merged.collect() if (r.granule_id, r.source_granule_id) == (g, s)} == {"SUCCESS"}
 
 
+def test_tasks_list_the_files_of_a_tree(spark, tmp_path):
+    texts = {"top": "1", "a/x+y %41": "\u00e9\n2", "a/b/c/_d=1/e": "3", "a/b/empty": "", "a/_hidden/f": "4", "a/.g": "5"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    files = object_trees.read_objects(spark, str(tmp_path))
+    assert files.inputFiles() == []  # no file is named in the plan, which the driver holds
+    got = sorted(tuple(r) for r in files.collect())
+    assert {key: body for key, body, _ in got} == {k: texts[k] for k in ("top", "a/x+y %41", "a/b/c/_d=1/e")}
+    assert got == sorted(tuple(r) for r in object_trees._read_by_spark(spark, str(tmp_path), f"{tmp_path}/").collect())
+    assert [r.key for r in object_trees.read_objects(spark, str(tmp_path), "^t").collect()] == ["top"]
+
+
 def test_of_files_that_hold_one_record_the_shortest_path_counts(spark):
     key = f"state=success/platform=S30/acquisition_date={{}}/granule_id={G}/source_granule_id={S}/attempt={{}}.json"
     body = '{{"state": "{}"}}'
